@@ -98,28 +98,26 @@ class TableStore:
             raise FileNotFoundError(f"table '{name}' has no published version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def publish(
+    def stage(
         self,
         name: str,
         df: DataFrame,
         metrics: Mapping[str, Column] | None = None,
         check: Callable[[dict, DataFrame], None] | None = None,
         partition_by: tuple[str, ...] = (),
-        sort_within: tuple[str, ...] = (),
     ) -> Published:
-        """Write ``df`` as a new version of ``name``; mark it current only if ``check`` passes.
+        """Write ``df`` as a new, not yet current, version of ``name`` and run its checks.
 
         ``metrics`` are aggregated during the write itself (one pass over the data) and
         handed to ``check`` together with the written rows read back from storage;
-        ``check`` raises :class:`CheckFailed` to stop the publish.
+        ``check`` raises :class:`CheckFailed` to stop the publish, and the version is
+        then removed. Call :meth:`commit` to make a staged version current.
         """
         version = self.folder(name, f"v{new_run_id()}")
         observation = None
         if metrics:
             observation = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
             df = df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()])
-        if sort_within:
-            df = df.sortWithinPartitions(*sort_within)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -131,10 +129,95 @@ class TableStore:
         except Exception:
             fs.remove_own(self.spark, version)
             raise
-        fs.write_text(self.spark, f"{version}/{PUBLISHED_MARKER}", name)
-        log.info("published %s at %s with %s", name, version, values)
         return Published(name, version, values)
 
+    def commit(self, *staged: Published) -> None:
+        """Make staged versions current, in the order given."""
+        for one in staged:
+            fs.write_text(self.spark, f"{one.path}/{PUBLISHED_MARKER}", one.name)
+            log.info("published %s at %s with %s", one.name, one.path, one.metrics)
+
+    def publish(
+        self,
+        name: str,
+        df: DataFrame,
+        metrics: Mapping[str, Column] | None = None,
+        check: Callable[[dict, DataFrame], None] | None = None,
+        partition_by: tuple[str, ...] = (),
+    ) -> Published:
+        """Stage a version of ``name`` and, once its checks pass, make it current."""
+        staged = self.stage(name, df, metrics, check, partition_by)
+        self.commit(staged)
+        return staged
+
     def publish_and_read(self, name: str, df: DataFrame, **kwargs) -> DataFrame:
         published = self.publish(name, df, **kwargs)
         return self.spark.read.parquet(published.path)
+
+
+class AppendTable:
+    """A table that grows by committed runs: ``<path>/run=<key>~<attempt>/`` plus a marker each.
+
+    A run's rows become visible only when its marker exists, so a run that fails its
+    checks or stops midway adds nothing. Runs are ordered by key; when a run with the
+    same key is repeated (a replayed stream batch), readers take its first committed
+    attempt, so replays never duplicate rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def committed_runs(self, before: str | None = None, upto: str | None = None) -> list[str]:
+        """Committed run folders in key order, one attempt per key, optionally bounded by key."""
+        chosen: dict[str, str] = {}
+        # Attempt ids sort by creation time, so the first committed attempt wins.
+        for e in fs.list_dir(self.spark, self.path):
+            name = e.path.rstrip("/").rsplit("/", 1)[-1]
+            if not (e.is_dir and name.startswith("run=")):
+                continue
+            key = name[len("run="):].split("~", 1)[0]
+            if before is not None and key >= before:
+                continue
+            if upto is not None and key > upto:
+                continue
+            if key in chosen or not fs.exists(self.spark, f"{e.path}/{PUBLISHED_MARKER}"):
+                continue
+            chosen[key] = e.path
+        return [chosen[k] for k in sorted(chosen)]
+
+    def read(self, schema=None, before: str | None = None, upto: str | None = None) -> DataFrame | None:
+        runs = self.committed_runs(before, upto)
+        if not runs:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        return self.spark.read.parquet(*runs)
+
+    def append(
+        self,
+        df: DataFrame,
+        metrics: Mapping[str, Column] | None = None,
+        check: Callable[[dict], None] | None = None,
+        columns: list[str] | None = None,
+        run_key: str | None = None,
+    ) -> Published:
+        """Write ``df`` as a new run; commit it only if ``check`` passes on the observed metrics.
+
+        Metrics see every column of ``df``; only ``columns`` (default all) are written.
+        """
+        run = f"{self.path}/run={run_key or new_run_id()}~{new_run_id()}"
+        observation = None
+        if metrics:
+            observation = Observation(f"append-{uuid.uuid4().hex[:8]}")
+            df = df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()])
+        if columns is not None:
+            df = df.select(*columns)
+        df.write.mode("errorifexists").parquet(run)
+        values = dict(observation.get) if observation is not None else {}
+        try:
+            if check is not None:
+                check(values)
+        except Exception:
+            fs.remove_own(self.spark, run)
+            raise
+        fs.write_text(self.spark, f"{run}/{PUBLISHED_MARKER}", "committed")
+        return Published(self.path, run, values)

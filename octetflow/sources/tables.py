@@ -25,3 +25,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one raw table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file-stream source accepts: folders as they are, one file as a glob of itself."""
+    from octetflow.sources import fs
+
+    trimmed = path.rstrip("/")
+    entries = fs.list_dir(spark, trimmed)
+    is_file = len(entries) == 1 and entries[0].path.rstrip("/").endswith(trimmed.rsplit("/", 1)[-1]) and not entries[0].is_dir
+    if is_file:
+        return f"{trimmed[:-1]}[{trimmed[-1]}]"
+    return trimmed
