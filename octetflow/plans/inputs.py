@@ -29,7 +29,7 @@ class Inputs:
         return tables.read_raw(self.spark, self.data_dir, name)
 
     def raw_polls(self, name: str) -> DataFrame:
-        return self.raw(name).select(*POLL_COLUMNS)
+        return tables.spread(self.raw(name).select(*POLL_COLUMNS))
 
     @cached_property
     def ranked_polls(self) -> DataFrame:
