@@ -21,7 +21,7 @@ from octetflow.functions.counters import (
     utilisation_pct,
     wrap_flag,
 )
-from octetflow.operators.series import SLICE_SECONDS, with_previous
+from octetflow.operators.series import SLICE_SECONDS, with_previous, with_previous_unsliced
 from octetflow.schemas import INTERVAL_COLUMNS, SERIES_KEYS
 
 COUNTERS = ("in_octets", "out_octets", "sys_uptime_s")
@@ -37,10 +37,15 @@ def poll_deltas(
 
     Adds ``prev_poll_ts``, ``raw_in``, ``raw_out`` and ``uptime_delta``; the series'
     first poll has NULL deltas, and a predecessor may itself have a NULL time.
-    ``columns`` names extra previous values to carry (as ``prev_<c>``).
+    ``columns`` names extra previous values to carry (as ``prev_<c>``). With
+    ``slice_seconds`` of 0 the series is ordered in one window, for inputs already
+    bounded in time.
     """
     extra = [c for c in columns if c not in COUNTERS]
-    p = with_previous(polls, keys, "poll_ts", "poll_id", [*COUNTERS, *extra], slice_seconds=slice_seconds)
+    if slice_seconds:
+        p = with_previous(polls, keys, "poll_ts", "poll_id", [*COUNTERS, *extra], slice_seconds=slice_seconds)
+    else:
+        p = with_previous_unsliced(polls, keys, "poll_ts", "poll_id", [*COUNTERS, *extra])
     return p.withColumns(
         {
             "raw_in": F.col("in_octets") - F.col("prev_in_octets"),

@@ -343,6 +343,23 @@ def p95_inbound(intervals: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def p95_inbound_exact(intervals: DataFrame, percentile: float = 0.95) -> DataFrame:
+    """Exact 95th-percentile inbound rate per interface: the value at rank ceil(0.95 * samples).
+
+    ``percentile_disc`` holds one group's values while it sorts them; a group is one
+    interface's intervals, whose count is bounded by its poll rate.
+    """
+    rated = intervals.where(F.col("in_mbps").isNotNull()).groupBy(*KEYS, "rated_mbps").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.expr(f"percentile_disc({percentile}) WITHIN GROUP (ORDER BY in_mbps)").alias("p95_in_mbps"),
+        F.max("in_mbps").alias("max_in_mbps"),
+    )
+    return rated.select(
+        *KEYS, "rated_mbps", "samples", "p95_in_mbps",
+        utilisation_pct("p95_in_mbps", "rated_mbps").alias("p95_util_pct"), "max_in_mbps",
+    )
+
+
 # Clean-poll reports -------------------------------------------------------------------
 
 

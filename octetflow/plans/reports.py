@@ -331,6 +331,24 @@ def approx_p95_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.p95_inbound(Inputs(spark, data_dir).intervals)
 
 
+def p95_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 95th-percentile inbound rate and utilisation per interface."""
+    return reports.p95_inbound_exact(Inputs(spark, data_dir).intervals)
+
+
+P95_UTILISATION_SQL = with_ctes(INTERVAL_CHAIN_SQL, """
+, ranked AS (
+  SELECT device_id, interface_id, rated_mbps, in_mbps,
+         row_number() OVER (PARTITION BY device_id, interface_id, rated_mbps ORDER BY in_mbps) AS rn,
+         count(*) OVER (PARTITION BY device_id, interface_id, rated_mbps) AS samples,
+         max(in_mbps) OVER (PARTITION BY device_id, interface_id, rated_mbps) AS max_in_mbps
+  FROM intervals WHERE in_mbps IS NOT NULL
+)
+SELECT device_id, interface_id, rated_mbps, samples, in_mbps AS p95_in_mbps,
+       in_mbps / NULLIF(rated_mbps, 0) * 100 AS p95_util_pct, max_in_mbps
+FROM ranked WHERE rn = CAST(ceil(0.95 * samples) AS BIGINT)""")
+
+
 # Poll-based reports ----------------------------------------------------------------------
 
 

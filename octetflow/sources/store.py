@@ -40,13 +40,23 @@ def new_run_id() -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared work folder, as named by spark.checkpoint.dir."""
+    """The cluster's shared work folder, as named by spark.checkpoint.dir.
+
+    A local session without one gets a fresh scratch folder (everything runs on one
+    machine there); on a cluster the setting is required, since a machine-local folder
+    would not be shared by the executors.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir to a folder every executor "
-            "can reach, or pass an explicit root"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder configured: set spark.checkpoint.dir to a folder every executor "
+                "can reach, or pass an explicit root"
+            )
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="octetflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
