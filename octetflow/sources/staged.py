@@ -8,6 +8,7 @@ in the target itself, so a second load of the same stage adds 0 files and 0 rows
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from octetflow.sources.csv import WAREHOUSE_NULLS, warehouse_value
 from octetflow.sources.store import AppendTable, CheckFailed
 from octetflow.functions.parsing import null_tokens
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -43,14 +46,19 @@ def typed_stage(stage: DataFrame) -> DataFrame:
     return stage.select(*cols, failed.alias("_failed"))
 
 
-def load_new_staged(stage: DataFrame, target: AppendTable) -> LoadResult:
-    """Append the files of ``stage`` that ``target`` has not loaded; return what was loaded."""
-    pending = staged_files(stage)
+def load_new_staged(stage: DataFrame, target: AppendTable, one_copy_per_name: bool = True) -> LoadResult:
+    """Append the files of ``stage`` that ``target`` has not loaded; return what was loaded.
+
+    With ``one_copy_per_name`` a file name that occurs more than once in ``stage`` (a
+    file staged twice) contributes one copy of its rows.
+    """
+    pending = staged_files(stage) if one_copy_per_name else stage.select("stage_file", *POLL_COLUMNS)
     loaded = target.read()
     if loaded is not None:
         pending = pending.join(loaded.select("stage_file").distinct(), "stage_file", "left_anti")
     n_files = pending.select("stage_file").distinct().count()
     if n_files == 0:
+        log.info("loaded 0 files, 0 rows into %s", target.path)
         return LoadResult(0, 0)
 
     def check(metrics):
@@ -64,7 +72,9 @@ def load_new_staged(stage: DataFrame, target: AppendTable) -> LoadResult:
         check=check,
         columns=["stage_file", *POLL_COLUMNS],
     )
-    return LoadResult(n_files, int(result.metrics["rows"]))
+    loaded_result = LoadResult(n_files, int(result.metrics["rows"]))
+    log.info("loaded %s file(s), %s row(s) into %s", loaded_result.files, loaded_result.rows, target.path)
+    return loaded_result
 
 
 def loaded_polls(target: AppendTable) -> DataFrame:
@@ -73,3 +83,31 @@ def loaded_polls(target: AppendTable) -> DataFrame:
     if df is None:
         return target.spark.createDataFrame([], STAGED_POLLS)
     return df.select(*POLL_COLUMNS)
+
+
+def read_stage_folder(spark, folder: str) -> DataFrame:
+    """Staged CSV files under ``folder`` as text rows, ``stage_file`` being each file's path.
+
+    The header line is skipped and fields are taken by position; quoted fields may
+    hold separators, quotes and line breaks.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from octetflow.sources.csv import CSV_OPTIONS
+
+    text_schema = StructType([StructField(c, StringType()) for c in POLL_COLUMNS])
+    rows = (
+        spark.read.schema(text_schema)
+        .options(**CSV_OPTIONS, multiLine="true", enforceSchema="true", recursiveFileLookup="true")
+        .csv(folder)
+    )
+    return rows.select(F.col("_metadata.file_path").alias("stage_file"), *POLL_COLUMNS)
+
+
+def load_new_files(spark, folder: str, target: AppendTable) -> LoadResult:
+    """Append every staged CSV file under ``folder`` that ``target`` has not loaded.
+
+    A file's identity is its path: a rewritten file at a loaded path is not loaded
+    again, and a copy at a new path is. Rows repeated inside one file stay repeated.
+    """
+    return load_new_staged(read_stage_folder(spark, folder), target, one_copy_per_name=False)

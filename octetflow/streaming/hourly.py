@@ -78,21 +78,40 @@ def hourly_stream(polls: DataFrame, lateness: str = "30 minutes", lookahead_minu
     return hourly_from_windows(windows)
 
 
+def run_hourly_stream(
+    spark: SparkSession,
+    sources: list[str],
+    table: str,
+    checkpoint: str,
+    lateness: str = "30 minutes",
+    lookahead_minutes: int = 60,
+) -> None:
+    """Process what the poll sources hold now into the hourly Parquet table, then stop.
+
+    The file sink and the checkpoint together make each closed hour appear exactly
+    once across stops and restarts.
+    """
+    streams = [poll_stream(spark, path) for path in sources]
+    both = streams[0]
+    for other in streams[1:]:
+        both = both.unionByName(other)
+    query = (
+        hourly_stream(both, lateness, lookahead_minutes)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", table)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def stream_hourly_throughput(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run the hourly stream over both poll landings into a Parquet sink, with one restart."""
     store = store or TableStore.for_inputs(spark, data_dir)
     run = store.folder("streams", "hourly", new_run_id())
+    sources = [tables.table_path(data_dir, n) for n in tables.POLL_LANDINGS]
     for _attempt in range(2):
-        sources = [poll_stream(spark, tables.table_path(data_dir, n)) for n in tables.POLL_LANDINGS]
-        both = sources[0].unionByName(sources[1])
-        query = (
-            hourly_stream(both)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", f"{run}/table")
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        run_hourly_stream(spark, sources, f"{run}/table", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/table")

@@ -14,7 +14,7 @@ from octetflow.plans import exports, refresh, tables
 from octetflow.schemas import CLEAN_POLLS
 from octetflow.sources import tables as raw_tables
 from octetflow.sources.csv import export_csv, read_typed_csv
-from octetflow.sources.staged import load_new_staged, loaded_polls
+from octetflow.sources.staged import load_new_files, load_new_staged, loaded_polls
 from octetflow.sources.store import AppendTable, CheckFailed, TableStore
 from octetflow.streaming.intervals import stream_intervals
 from octetflow.streaming.landing import stream_land_polls
@@ -151,3 +151,51 @@ def test_staged_load_rerun_is_noop_on_real_stage(spark):
     first = load_new_staged(stage, target)
     assert first.files == stage.select("stage_file").distinct().count()
     assert load_new_staged(stage, target).files == 0
+
+
+def test_load_new_files_takes_each_csv_file_once(spark):
+    folder = _scratch()
+    header = "device_id,interface_id,poll_ts,in_octets,out_octets,if_speed_mbps,admin_status,sys_uptime_s,poll_id\n"
+    # Made-up staged files as an exporter writes them.
+    with open(os.path.join(folder, "polls_a.csv"), "w") as f:
+        f.write(header + 'd,"i,1",2026-03-01 00:00:00,1.0,2,10,up,5.0,1\nd,"i,1",2026-03-01 00:05:00,3,4,10,NULL,,2\n')
+    target = AppendTable(spark, _scratch())
+    first = load_new_files(spark, folder, target)
+    assert (first.files, first.rows) == (1, 2)
+    with open(os.path.join(folder, "polls_b.csv"), "w") as f:
+        f.write(header + "d,x,2026-03-01 00:10:00,5,6,10,up,7,3\n")
+    second = load_new_files(spark, folder, target)
+    assert (second.files, second.rows) == (1, 1)
+    assert load_new_files(spark, folder, target).files == 0
+    rows = {r.poll_id: r for r in loaded_polls(target).collect()}
+    assert rows["1"].interface_id == "i,1" and rows["1"].in_octets == 1 and rows["1"].sys_uptime_s == 5
+    assert rows["2"].admin_status is None and rows["2"].sys_uptime_s is None
+
+
+def test_counters_rebuilt_from_increments_give_them_back(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from octetflow.operators.intervals import counter_intervals
+    from octetflow.operators.series import running_total
+    from octetflow.schemas import CLEAN_INTERFACES
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.integers(min_value=0, max_value=2**32 - 1), min_size=2, max_size=40))
+    def check(increments):
+        base = datetime(2026, 3, 2)
+        rows = [("d", "i", i, inc) for i, inc in enumerate(increments)]
+        df = spark.createDataFrame(rows, "device_id string, interface_id string, n int, inc bigint")
+        counters = running_total(df, ["device_id", "interface_id"], ["n"], "inc", "in_octets", modulus=2**32)
+        polls = counters.select(
+            "device_id", "interface_id",
+            (F.lit(base) + F.make_dt_interval(mins=F.col("n") * 5)).alias("poll_ts"),
+            "in_octets", F.lit(0).cast("bigint").alias("out_octets"), F.lit(10).alias("if_speed_mbps"),
+            F.lit("up").alias("admin_status"), (F.col("n") * 300 + 1).cast("bigint").alias("sys_uptime_s"),
+            F.format_string("p%05d", "n").alias("poll_id"),
+        )
+        dim = spark.createDataFrame([], CLEAN_INTERFACES)
+        got = [r.in_octets_delta for r in counter_intervals(polls, dim).orderBy("bucket_start").collect()]
+        assert got == increments[1:]
+
+    check()
