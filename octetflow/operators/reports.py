@@ -547,7 +547,3 @@ def distinct_series_per_site(polls: DataFrame, interfaces: DataFrame, rsd: float
     return joined.groupBy("site").agg(
         F.approx_count_distinct(F.struct(*KEYS), rsd).cast("bigint").alias("series_estimate")
     )
-
-
-def explicit_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

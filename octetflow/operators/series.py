@@ -195,17 +195,23 @@ def rebase_at(
     offset: int = 0,
     out: str | None = None,
 ) -> DataFrame:
-    """From a series' marked row on, return ``value - anchor + offset``; before it, ``value``.
+    """From a series' first marked row on, return ``value - anchor + offset``; before it, ``value``.
 
-    The anchor is the value at the series' first marked row. Unmarked series keep
-    their values.
+    The anchor is the value at that first marked row. Unmarked series keep their
+    values. The marked row of each series is found by a grouped aggregation and joined
+    back, so no window ever holds a whole series.
     """
     out = out or value
-    w_all = Window.partitionBy(*keys)
-    first_mark = F.min(F.when(marker, F.struct(*[F.col(c) for c in order_by]))).over(w_all)
-    anchor = F.min_by(F.when(marker, F.col(value)), F.when(marker, F.struct(*[F.col(c) for c in order_by]))).over(w_all)
-    here = F.struct(*[F.col(c) for c in order_by])
-    return df.withColumn(
-        out,
-        F.when(first_mark.isNotNull() & (here >= first_mark), F.col(value) - anchor + F.lit(offset)).otherwise(F.col(value)),
+    keys = list(keys)
+    position = F.struct(*[F.col(c) for c in order_by])
+    marks = (
+        df.where(marker)
+        .groupBy(*keys)
+        .agg(F.min_by(F.struct(position.alias("_at"), F.col(value).alias("_anchor")), position).alias("_m"))
+        .select(*keys, "_m._at", "_m._anchor")
     )
+    joined = df.join(marks, keys, "left")
+    rebased = F.when(
+        F.col("_at").isNotNull() & (position >= F.col("_at")), F.col(value) - F.col("_anchor") + F.lit(offset)
+    ).otherwise(F.col(value))
+    return joined.withColumn(out, rebased).drop("_at", "_anchor")

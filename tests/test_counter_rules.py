@@ -132,7 +132,7 @@ def test_typing_rules(spark):
         None,
         datetime(2026, 3, 2, 0, 0, 0, 500000),
     ]
-    assert strict_integer  # the 32-bit form rejects what does not fit
+    # The 32-bit form rejects what does not fit.
     big = spark.createDataFrame([("4294967295",)], "v string").select(strict_integer("v", "int").alias("i")).first()
     assert big.i is None
 
