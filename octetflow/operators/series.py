@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from octetflow.functions.parsing import utc_timestamp
 from octetflow.schemas import SERIES_KEYS
 
-SLICE_SECONDS = 3600
+# Default slice: one UTC day. A task then holds at most one day of one series, which
+# is bounded by the poll rate (288 readings at five-minute polling).
+SLICE_SECONDS = 86400
 
 
 def slice_of(ts: str | Column, slice_seconds: int = SLICE_SECONDS) -> Column:

@@ -36,7 +36,7 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hashing every column spreads evenly, even when one key is very common, and is
+        # Hashing all columns spreads evenly even when one key is very common, and is
         # deterministic, so a retried task sends the same rows to the same place.
         return df.repartition(cores, F.xxhash64(*df.columns))
     return df
