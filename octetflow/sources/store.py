@@ -200,7 +200,9 @@ class AppendTable:
         runs = self.committed_runs(before, upto)
         if not runs:
             return self.spark.createDataFrame([], schema) if schema is not None else None
-        return self.spark.read.parquet(*runs)
+        # The table folder is the base path, so each run folder reads as a value of a
+        # `run` partition column (dropped here) above any partitions of the run itself.
+        return self.spark.read.option("basePath", self.path).parquet(*runs).drop("run")
 
     def append(
         self,
@@ -209,10 +211,13 @@ class AppendTable:
         check: Callable[[dict], None] | None = None,
         columns: list[str] | None = None,
         run_key: str | None = None,
+        partition_by: tuple[str, ...] = (),
     ) -> Published:
         """Write ``df`` as a new run; commit it only if ``check`` passes on the observed metrics.
 
         Metrics see every column of ``df``; only ``columns`` (default all) are written.
+        With ``partition_by`` each run is laid out in partition folders, so readers that
+        filter on those columns read only the matching folders.
         """
         run = f"{self.path}/run={run_key or new_run_id()}~{new_run_id()}"
         observation = None
@@ -221,7 +226,10 @@ class AppendTable:
             df = df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()])
         if columns is not None:
             df = df.select(*columns)
-        df.write.mode("errorifexists").parquet(run)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(run)
         values = dict(observation.get) if observation is not None else {}
         try:
             if check is not None:

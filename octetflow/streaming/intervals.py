@@ -1,16 +1,24 @@
 """Keeping the interval table current while polls stream in, out of order and repeated.
 
-State lives in three append-only tables under one folder:
-
-* ``clean``: every poll accepted so far, one run per batch. A batch's poll is new
-  when no earlier batch holds its poll_id (NULL ids count as one); within a batch the
-  lowest row hash wins, so the state equals the batch cleaning rules.
-* ``intervals`` and ``alerts``: per batch, the full recomputed rows of every series
-  the batch touched, plus one marker row per touched series. The current table takes,
-  for each series, the rows of the latest batch that touched it; an interval split by
-  a late poll, or an alert a late poll disproves, is thereby replaced.
-
-Runs are keyed by batch, and every read is bounded by the batch key, so replaying a
+State lives in append-only tables under one folder, one committed run per micro-batch:
+
+* ``clean``: every poll accepted so far, partitioned by day slice of ``poll_ts``. A
+  batch's poll is new when no earlier batch holds its poll_id (NULL ids count as one);
+  within a batch the lowest row hash wins, so the state equals the batch cleaning rules.
+* ``intervals`` and ``alerts``: per batch, the recomputed rows of every (series, slice)
+  the batch can have changed, plus one marker row per such (series, slice). An
+  interval belongs to the slice of its ``bucket_start``. The current table takes, for
+  each (series, slice), the rows of the latest batch that marked it; an interval split
+  by a late poll, or an alert a late poll disproves, is thereby replaced.
+
+A new poll at time t changes only intervals that start at or after its predecessor, so
+a batch recomputes each touched series from the slice before its earliest new poll
+onward, reading only those slices of the state. Intervals wholly inside those slices
+need no earlier polls: the first poll of the window only closes an interval that
+starts earlier, and that interval is unchanged. Polls without a time never start or
+end an interval and change nothing.
+
+Runs are keyed by batch and every read is bounded by the batch key, so replaying a
 batch after a failure recomputes exactly the same rows and adds nothing.
 """
 
@@ -22,6 +30,7 @@ from pyspark.sql import functions as F
 from octetflow.functions.hashing import row_hash
 from octetflow.operators.clean import dedupe_first, type_polls
 from octetflow.operators.intervals import counter_intervals
+from octetflow.operators.series import NULL_SLICE, SLICE_SECONDS, slice_of
 from octetflow.schemas import INTERVAL_COLUMNS, POLL_COLUMNS, SERIES_KEYS
 from octetflow.sources import tables
 from octetflow.sources.store import AppendTable, TableStore, new_run_id
@@ -30,18 +39,32 @@ from octetflow.streaming.sources import run_landings
 KEYS = list(SERIES_KEYS)
 ALERT_COLUMNS = ["device_id", "interface_id", "site", "rated_mbps", "bucket_start", "util_pct"]
 NULL_ID = "\u0000no poll id"
+# Slices searched before a series' earliest new poll before the whole state is.
+LOOKBACK_SLICES = 7
 
 
-class IntervalState:
-    """The three state tables of one interval stream."""
+def _slice(ts_col: str, slice_seconds: int):
+    return F.coalesce(slice_of(ts_col, slice_seconds), F.lit(NULL_SLICE).cast("bigint"))
+
 
-    def __init__(self, spark: SparkSession, folder: str, interfaces: DataFrame, threshold: float = 80.0):
+class IntervalState:
+    """The state tables of one interval stream."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interfaces: DataFrame,
+        threshold: float = 80.0,
+        slice_seconds: int = SLICE_SECONDS,
+    ):
         self.spark = spark
         self.clean = AppendTable(spark, f"{folder}/clean")
         self.intervals = AppendTable(spark, f"{folder}/intervals")
         self.alerts = AppendTable(spark, f"{folder}/alerts")
         self.interfaces = interfaces
         self.threshold = threshold
+        self.slice_seconds = slice_seconds
 
     def new_polls(self, raw_batch: DataFrame, batch_key: str) -> DataFrame:
         """The batch's polls whose poll_id no earlier batch holds, lowest row hash first."""
@@ -51,25 +74,70 @@ class IntervalState:
         if earlier is not None:
             seen = earlier.select(F.coalesce("poll_id", F.lit(NULL_ID)).alias("_id")).distinct()
             firsts = firsts.withColumn("_id", F.coalesce("poll_id", F.lit(NULL_ID))).join(seen, "_id", "left_anti").drop("_id")
-        return firsts.select(*POLL_COLUMNS)
+        return firsts.select(*POLL_COLUMNS).withColumn("_slice", _slice("poll_ts", self.slice_seconds))
+
+    def recompute_from(self, state: DataFrame, earliest: DataFrame, lowest: int) -> DataFrame:
+        """Per touched series, the slice to recompute from: the last non-empty slice before
+        its earliest new poll, or that poll's own slice when it has none.
+
+        Slices within ``LOOKBACK_SLICES`` before the earliest new poll are searched first,
+        reading only those partitions; only series silent for longer are looked up in
+        the whole state.
+        """
+        recent = state.where((F.col("_slice") >= lowest - LOOKBACK_SLICES) & (F.col("_slice") != NULL_SLICE))
+
+        def previous(polls: DataFrame, series: DataFrame) -> DataFrame:
+            before = polls.select(*KEYS, "_slice").join(series, KEYS).where(F.col("_slice") < F.col("_first_new"))
+            return before.groupBy(*KEYS).agg(F.max("_slice").alias("_prev"))
+
+        found = previous(recent, earliest)
+        missing = earliest.join(found, KEYS, "left_anti")
+        if missing.limit(1).count():
+            older = state.where(F.col("_slice") != NULL_SLICE)
+            found = found.unionByName(previous(older, missing))
+        return earliest.join(found, KEYS, "left").select(*KEYS, F.coalesce("_prev", "_first_new").alias("_from"))
 
     def handle(self, raw_batch: DataFrame, batch_key: str) -> None:
-        accepted = self.clean.append(self.new_polls(raw_batch, batch_key), run_key=batch_key)
-        new_rows = self.spark.read.parquet(accepted.path)
-        touched = new_rows.select(*KEYS).distinct()
-        polls = self.clean.read(upto=batch_key).join(touched, KEYS, "left_semi")
-        fresh = counter_intervals(polls, self.interfaces)
-        markers = touched.withColumn("_marker", F.lit(True))
-        rows = fresh.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-        rows = rows.withColumn("_batch", F.lit(batch_key))
-        self.intervals.append(rows, run_key=batch_key)
-        hot = fresh.where(F.col("util_pct") > self.threshold).select(*ALERT_COLUMNS).withColumn("_marker", F.lit(False))
-        alert_rows = hot.unionByName(markers, allowMissingColumns=True).withColumn("_batch", F.lit(batch_key))
-        self.alerts.append(alert_rows, run_key=batch_key)
+        accepted = self.clean.append(self.new_polls(raw_batch, batch_key), run_key=batch_key, partition_by=("_slice",))
+        new_rows = self.spark.read.parquet(accepted.path).where(F.col("poll_ts").isNotNull())
+        earliest = new_rows.groupBy(*KEYS).agg(F.min("_slice").alias("_first_new"))
+        bounds = earliest.agg(F.min("_first_new").alias("lo")).first()
+        if bounds is None or bounds["lo"] is None:
+            return
+        state = self.clean.read(upto=batch_key)
+        start = self.recompute_from(state, earliest, int(bounds["lo"]))
+        lowest_from = int(start.agg(F.min("_from")).first()[0])
+        window = (
+            state.where(F.col("_slice") >= lowest_from)
+            .join(start, KEYS, "inner")
+            .where(F.col("_slice") >= F.col("_from"))
+        )
+        fresh = counter_intervals(window.select(*POLL_COLUMNS), self.interfaces).withColumn(
+            "_slice", slice_of("bucket_start", self.slice_seconds)
+        )
+        marked = window.select(*KEYS, "_slice").distinct().withColumn("_marker", F.lit(True))
+
+        rows = fresh.withColumn("_marker", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+        self.intervals.append(rows.withColumn("_batch", F.lit(batch_key)), run_key=batch_key)
+        hot = fresh.where(F.col("util_pct") > self.threshold).select(*ALERT_COLUMNS, "_slice")
+        alert_rows = hot.withColumn("_marker", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+        self.alerts.append(alert_rows.withColumn("_batch", F.lit(batch_key)), run_key=batch_key)
+
+
+def current_by_slice(log: AppendTable, columns: list[str]) -> DataFrame | None:
+    """Rows of the latest batch that marked each (series, slice), markers dropped."""
+    df = log.read()
+    if df is None:
+        return None
+    latest = df.where(F.col("_marker")).groupBy(*KEYS, "_slice").agg(F.max("_batch").alias("_batch"))
+    return df.where(~F.col("_marker")).join(latest, [*KEYS, "_slice", "_batch"], "inner").select(*columns)
 
 
 def current(log: AppendTable, columns: list[str]) -> DataFrame | None:
-    """Rows of the latest batch that touched each series, markers dropped."""
+    """Rows of the latest batch that touched each series, markers dropped.
+
+    For logs that replace whole series per batch (one marker row per touched series).
+    """
     df = log.read()
     if df is None:
         return None
@@ -87,7 +155,9 @@ def interval_stream_run(spark: SparkSession, data_dir: str, store: TableStore |
 
     store = store or TableStore.for_inputs(spark, data_dir)
     run = store.folder("streams", "intervals", new_run_id())
-    state = IntervalState(spark, f"{run}/state", Inputs(spark, data_dir).clean_interfaces)
+    interfaces_path = f"{run}/interfaces"
+    Inputs(spark, data_dir).clean_interfaces.write.parquet(interfaces_path)
+    state = IntervalState(spark, f"{run}/state", spark.read.parquet(interfaces_path))
     landings = [(name, tables.table_path(data_dir, name)) for name in tables.POLL_LANDINGS]
     run_interval_stream(spark, landings[:1], state, f"{run}/checkpoints")
     run_interval_stream(spark, landings, state, f"{run}/checkpoints")
@@ -97,4 +167,4 @@ def interval_stream_run(spark: SparkSession, data_dir: str, store: TableStore |
 def stream_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interval table kept current by the poll stream, read once the stream is done."""
     state = interval_stream_run(spark, data_dir)
-    return current(state.intervals, list(INTERVAL_COLUMNS))
+    return current_by_slice(state.intervals, list(INTERVAL_COLUMNS))
