@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from octetflow.plans.inputs import INTERVAL_CHAIN_SQL, with_ctes
-from octetflow.streaming.intervals import ALERT_COLUMNS, current, interval_stream_run
+from octetflow.streaming.intervals import ALERT_COLUMNS, current_by_slice, interval_stream_run
 
 
 def threshold_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for every interval above 80% utilisation, as the stream leaves them."""
     state = interval_stream_run(spark, data_dir)
-    return current(state.alerts, ALERT_COLUMNS)
+    return current_by_slice(state.alerts, ALERT_COLUMNS)
 
 
 THRESHOLD_ALERTS_SQL = with_ctes(INTERVAL_CHAIN_SQL, """

@@ -105,23 +105,29 @@ class IntervalState:
         if bounds is None or bounds["lo"] is None:
             return
         state = self.clean.read(upto=batch_key)
-        start = self.recompute_from(state, earliest, int(bounds["lo"]))
-        lowest_from = int(start.agg(F.min("_from")).first()[0])
-        window = (
-            state.where(F.col("_slice") >= lowest_from)
-            .join(start, KEYS, "inner")
-            .where(F.col("_slice") >= F.col("_from"))
-        )
-        fresh = counter_intervals(window.select(*POLL_COLUMNS), self.interfaces).withColumn(
-            "_slice", slice_of("bucket_start", self.slice_seconds)
-        )
-        marked = window.select(*KEYS, "_slice").distinct().withColumn("_marker", F.lit(True))
-
-        rows = fresh.withColumn("_marker", F.lit(False)).unionByName(marked, allowMissingColumns=True)
-        self.intervals.append(rows.withColumn("_batch", F.lit(batch_key)), run_key=batch_key)
-        hot = fresh.where(F.col("util_pct") > self.threshold).select(*ALERT_COLUMNS, "_slice")
-        alert_rows = hot.withColumn("_marker", F.lit(False)).unionByName(marked, allowMissingColumns=True)
-        self.alerts.append(alert_rows.withColumn("_batch", F.lit(batch_key)), run_key=batch_key)
+        # One row per touched series; kept in memory while this batch uses it twice.
+        start = self.recompute_from(state, earliest, int(bounds["lo"])).cache()
+        try:
+            lowest_from = int(start.agg(F.min("_from")).first()[0])
+            window = (
+                state.where(F.col("_slice") >= lowest_from)
+                .join(start, KEYS, "inner")
+                .where(F.col("_slice") >= F.col("_from"))
+            )
+            fresh = counter_intervals(window.select(*POLL_COLUMNS), self.interfaces).withColumn(
+                "_slice", slice_of("bucket_start", self.slice_seconds)
+            )
+            marked = window.select(*KEYS, "_slice").distinct().withColumn("_marker", F.lit(True))
+            rows = fresh.withColumn("_marker", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+            written = self.intervals.append(rows.withColumn("_batch", F.lit(batch_key)), run_key=batch_key)
+        finally:
+            start.unpersist()
+        # Alerts come from the rows just written, so the window is not computed twice.
+        recomputed = self.spark.read.parquet(written.path)
+        alert_rows = recomputed.where(
+            F.col("_marker") | (F.col("util_pct") > self.threshold)
+        ).select(*ALERT_COLUMNS, "_slice", "_marker", "_batch")
+        self.alerts.append(alert_rows, run_key=batch_key)
 
 
 def current_by_slice(log: AppendTable, columns: list[str]) -> DataFrame | None:
@@ -133,18 +139,6 @@ def current_by_slice(log: AppendTable, columns: list[str]) -> DataFrame | None:
     return df.where(~F.col("_marker")).join(latest, [*KEYS, "_slice", "_batch"], "inner").select(*columns)
 
 
-def current(log: AppendTable, columns: list[str]) -> DataFrame | None:
-    """Rows of the latest batch that touched each series, markers dropped.
-
-    For logs that replace whole series per batch (one marker row per touched series).
-    """
-    df = log.read()
-    if df is None:
-        return None
-    latest = df.groupBy(*KEYS).agg(F.max("_batch").alias("_batch"))
-    return df.join(latest, [*KEYS, "_batch"], "inner").where(~F.col("_marker")).select(*columns)
-
-
 def run_interval_stream(spark: SparkSession, landings, state: IntervalState, checkpoint_root: str) -> None:
     run_landings(spark, landings, state.handle, checkpoint_root)
 

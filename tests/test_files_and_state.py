@@ -199,3 +199,39 @@ def test_counters_rebuilt_from_increments_give_them_back(spark):
         assert got == increments[1:]
 
     check()
+
+
+def test_stream_handles_late_splits_and_long_silences(spark):
+    from datetime import timedelta
+
+    from octetflow.operators.clean import type_polls
+    from octetflow.operators.intervals import counter_intervals
+    from octetflow.schemas import CLEAN_INTERFACES, INTERVAL_COLUMNS, RAW_POLLS
+    from octetflow.streaming.intervals import IntervalState, current_by_slice, run_interval_stream
+
+    base = datetime(2026, 3, 2)
+
+    def poll(i, when, counter, uptime):
+        # Made-up polls of two interfaces.
+        return ("d", f"if{i % 2}", when.strftime("%Y-%m-%d %H:%M:%S"), str(counter), "0", "10", "up", str(uptime), f"{i:05d}")
+
+    first = [poll(i, base + timedelta(minutes=10 * (i // 2)), 1000 * i, 100 + 600 * i) for i in range(20)]
+    # Second landing: a poll between two earlier ones, one ten days later, and a repeat.
+    second = [
+        poll(100, base + timedelta(minutes=25), 5000, 1600),
+        poll(102, base + timedelta(days=10), 90000, 900000),
+        first[3],
+    ]
+    root = _scratch()
+    for name, rows in (("a", first), ("b", second)):
+        spark.createDataFrame(rows, RAW_POLLS).coalesce(1).write.parquet(os.path.join(root, name))
+    dim = spark.createDataFrame([("d", "if0", "s", 10, "core")], CLEAN_INTERFACES)
+    state = IntervalState(spark, os.path.join(root, "state"), dim)
+    landings = [("a", os.path.join(root, "a")), ("b", os.path.join(root, "b"))]
+    run_interval_stream(spark, landings[:1], state, os.path.join(root, "checkpoints"))
+    run_interval_stream(spark, landings, state, os.path.join(root, "checkpoints"))
+    got = current_by_slice(state.intervals, list(INTERVAL_COLUMNS))
+
+    everything = spark.createDataFrame(first + second[:2], RAW_POLLS)
+    expected = counter_intervals(type_polls(everything), dim)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
