@@ -47,6 +47,30 @@ def _slice(ts_col: str, slice_seconds: int):
     return F.coalesce(slice_of(ts_col, slice_seconds), F.lit(NULL_SLICE).cast("bigint"))
 
 
+def unseen(batch: DataFrame, earlier: DataFrame | None, ids: DataFrame | None = None) -> DataFrame:
+    """Rows of ``batch`` whose poll_id no row of ``earlier`` holds; NULL ids count as one id.
+
+    Earlier rows are first narrowed to the batch's poll_id range (plus NULL ids). The
+    range is a plain filter on the scan, so Parquet statistics skip runs and row groups
+    whose ids lie outside it; collectors number polls in increasing order, so old runs
+    are skipped. The narrowing is exact: an id outside the range cannot match. ``ids``
+    is a cheaper frame holding the same poll_ids as ``batch`` (such as its raw rows),
+    used to find the range.
+    """
+    if earlier is None:
+        return batch
+    bounds = (ids if ids is not None else batch).agg(F.min("poll_id").alias("lo"), F.max("poll_id").alias("hi")).first()
+    candidates = earlier.select("poll_id")
+    if bounds["lo"] is not None:
+        in_range = F.col("poll_id").between(bounds["lo"], bounds["hi"]) | F.col("poll_id").isNull()
+        candidates = candidates.where(in_range)
+    else:
+        candidates = candidates.where(F.col("poll_id").isNull())
+    seen = candidates.select(F.coalesce("poll_id", F.lit(NULL_ID)).alias("_id")).distinct()
+    keyed = batch.withColumn("_id", F.coalesce("poll_id", F.lit(NULL_ID)))
+    return keyed.join(seen, "_id", "left_anti").drop("_id")
+
+
 class IntervalState:
     """The state tables of one interval stream."""
 
@@ -69,11 +93,7 @@ class IntervalState:
     def new_polls(self, raw_batch: DataFrame, batch_key: str) -> DataFrame:
         """The batch's polls whose poll_id no earlier batch holds, lowest row hash first."""
         typed = type_polls(raw_batch.select(*POLL_COLUMNS).withColumn("row_hash", row_hash(POLL_COLUMNS)))
-        firsts = dedupe_first(typed, "poll_id", ("row_hash",))
-        earlier = self.clean.read(before=batch_key)
-        if earlier is not None:
-            seen = earlier.select(F.coalesce("poll_id", F.lit(NULL_ID)).alias("_id")).distinct()
-            firsts = firsts.withColumn("_id", F.coalesce("poll_id", F.lit(NULL_ID))).join(seen, "_id", "left_anti").drop("_id")
+        firsts = unseen(dedupe_first(typed, "poll_id", ("row_hash",)), self.clean.read(before=batch_key), raw_batch)
         return firsts.select(*POLL_COLUMNS).withColumn("_slice", _slice("poll_ts", self.slice_seconds))
 
     def recompute_from(self, state: DataFrame, earliest: DataFrame, lowest: int) -> DataFrame:
