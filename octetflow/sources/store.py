@@ -23,6 +23,7 @@ from octetflow.sources import fs
 log = logging.getLogger(__name__)
 
 PUBLISHED_MARKER = "_PUBLISHED"
+COMPACTED_MARKER = "_COMPACTED"
 
 
 class CheckFailed(RuntimeError):
@@ -178,23 +179,63 @@ class AppendTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def committed_runs(self, before: str | None = None, upto: str | None = None) -> list[str]:
-        """Committed run folders in key order, one attempt per key, optionally bounded by key."""
+    def _runs(self) -> tuple[dict[str, str], list[tuple[str, str]]]:
+        """Committed runs, one attempt per key, and committed compactions as (key, path)."""
         chosen: dict[str, str] = {}
+        compactions: list[tuple[str, str]] = []
         # Attempt ids sort by creation time, so the first committed attempt wins.
         for e in fs.list_dir(self.spark, self.path):
             name = e.path.rstrip("/").rsplit("/", 1)[-1]
             if not (e.is_dir and name.startswith("run=")):
                 continue
             key = name[len("run="):].split("~", 1)[0]
-            if before is not None and key >= before:
-                continue
-            if upto is not None and key > upto:
+            if not fs.exists(self.spark, f"{e.path}/{PUBLISHED_MARKER}"):
                 continue
-            if key in chosen or not fs.exists(self.spark, f"{e.path}/{PUBLISHED_MARKER}"):
-                continue
-            chosen[key] = e.path
-        return [chosen[k] for k in sorted(chosen)]
+            if fs.exists(self.spark, f"{e.path}/{COMPACTED_MARKER}"):
+                compactions.append((key, e.path))
+            elif key not in chosen:
+                chosen[key] = e.path
+        return chosen, compactions
+
+    def committed_runs(self, before: str | None = None, upto: str | None = None) -> list[str]:
+        """Committed run folders in key order, one attempt per key, optionally bounded by key.
+
+        Where a compaction covers every key up to some key inside the bound, it stands in
+        for those runs.
+        """
+
+        def inside(key: str) -> bool:
+            return (before is None or key < before) and (upto is None or key <= upto)
+
+        chosen, compactions = self._runs()
+        usable = sorted((k, p) for k, p in compactions if inside(k))
+        covered_upto, head = (usable[-1][0], [usable[-1][1]]) if usable else (None, [])
+        later = [k for k in sorted(chosen) if inside(k) and (covered_upto is None or k > covered_upto)]
+        return head + [chosen[k] for k in later]
+
+    def compact(self, keep=None, partition_by: tuple[str, ...] = ()) -> Published | None:
+        """Write everything committed so far as one run that readers then use instead.
+
+        ``keep`` maps the covered rows to the rows worth keeping (for a change log, its
+        current view); by default every row is kept. Nothing is deleted: the covered runs
+        stay where they are, unread.
+        """
+        runs = self.committed_runs()
+        if len(runs) < 2:
+            return None
+        chosen, compactions = self._runs()
+        last_key = max([*chosen, *(k for k, _ in compactions)])
+        rows = self.read(upto=last_key)
+        if keep is not None:
+            rows = keep(rows)
+        path = f"{self.path}/run={last_key}~{new_run_id()}"
+        writer = rows.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        fs.write_text(self.spark, f"{path}/{COMPACTED_MARKER}", last_key)
+        fs.write_text(self.spark, f"{path}/{PUBLISHED_MARKER}", "committed")
+        return Published(self.path, path, {})
 
     def read(self, schema=None, before: str | None = None, upto: str | None = None) -> DataFrame | None:
         runs = self.committed_runs(before, upto)

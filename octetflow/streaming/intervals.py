@@ -41,6 +41,8 @@ ALERT_COLUMNS = ["device_id", "interface_id", "site", "rated_mbps", "bucket_star
 NULL_ID = "\u0000no poll id"
 # Slices searched before a series' earliest new poll before the whole state is.
 LOOKBACK_SLICES = 7
+# Runs a state table may gather before they are compacted into one.
+COMPACT_EVERY = 16
 
 
 def _slice(ts_col: str, slice_seconds: int):
@@ -148,6 +150,26 @@ class IntervalState:
             F.col("_marker") | (F.col("util_pct") > self.threshold)
         ).select(*ALERT_COLUMNS, "_slice", "_marker", "_batch")
         self.alerts.append(alert_rows, run_key=batch_key)
+        self.maybe_compact()
+
+    def maybe_compact(self, every: int = COMPACT_EVERY) -> None:
+        """Fold the state tables into one run each once they have gathered ``every`` runs.
+
+        Accepted polls are kept whole; the interval and alert logs keep only their
+        current rows and the latest marker of each (series, slice).
+        """
+        if len(self.clean.committed_runs()) < every:
+            return
+        self.clean.compact(partition_by=("_slice",))
+        self.intervals.compact(keep=log_view)
+        self.alerts.compact(keep=log_view)
+
+
+def log_view(df: DataFrame) -> DataFrame:
+    """A change log reduced to its current rows plus the latest marker per (series, slice)."""
+    latest = df.where(F.col("_marker")).groupBy(*KEYS, "_slice").agg(F.max("_batch").alias("_batch"))
+    rows = df.where(~F.col("_marker")).join(latest, [*KEYS, "_slice", "_batch"], "inner")
+    return rows.unionByName(latest.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
 
 
 def current_by_slice(log: AppendTable, columns: list[str]) -> DataFrame | None:

@@ -235,3 +235,36 @@ def test_stream_handles_late_splits_and_long_silences(spark):
     everything = spark.createDataFrame(first + second[:2], RAW_POLLS)
     expected = counter_intervals(type_polls(everything), dim)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
+
+
+def test_compaction_stands_in_for_the_runs_it_covers(spark):
+    table = AppendTable(spark, _scratch())
+    table.append(spark.range(0, 5), run_key="000")
+    table.append(spark.range(5, 8), run_key="001")
+    table.compact()
+    table.append(spark.range(8, 10), run_key="002")
+    table.append(spark.range(5, 8), run_key="001")
+    assert sorted(r.id for r in table.read().collect()) == list(range(10))
+    assert len(table.committed_runs()) == 2
+    assert sorted(r.id for r in table.read(before="001").collect()) == list(range(5))
+    assert sorted(r.id for r in table.read(upto="001").collect()) == list(range(8))
+
+
+def test_stream_state_compaction_keeps_the_current_table(spark):
+    from octetflow.plans.inputs import Inputs
+    from octetflow.schemas import INTERVAL_COLUMNS
+    from octetflow.streaming.intervals import IntervalState, current_by_slice
+
+    folder = data_dir("sf0.001")
+    state = IntervalState(spark, os.path.join(_scratch(), "state"), Inputs(spark, folder).clean_interfaces)
+    raw = raw_tables.read_raw(spark, folder, raw_tables.POLLS)
+    # Feed the landing in four batches by poll_ts text, then compact and add the late landing.
+    for i, (lo, hi) in enumerate([("", "2026-03-02 06"), ("2026-03-02 06", "2026-03-02 12"),
+                                  ("2026-03-02 12", "2026-03-02 18"), ("2026-03-02 18", "￿")]):
+        part = raw.where((F.coalesce("poll_ts", F.lit("")) >= lo) & (F.coalesce("poll_ts", F.lit("")) < hi))
+        state.handle(part, f"{i:03d}")
+    state.maybe_compact(every=2)
+    state.handle(raw_tables.read_raw(spark, folder, raw_tables.LATE_POLLS), "004")
+    assert len(state.clean.committed_runs()) == 2
+    got = current_by_slice(state.intervals, list(INTERVAL_COLUMNS))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(tables.interface_intervals(spark, folder)))
