@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from octetflow.functions.parsing import utc_timestamp
 from octetflow.schemas import SERIES_KEYS
@@ -37,36 +38,50 @@ def with_previous(
     columns: Sequence[str] = (),
     prefix: str = "prev_",
     slice_seconds: int = SLICE_SECONDS,
+    id_prefix: int = 6,
 ) -> DataFrame:
     """Add ``prev_<c>`` for ``ts``, ``tiebreak`` and each of ``columns``.
 
     Order within a series is ``ts`` with NULLs first, then ``tiebreak`` with NULLs
     first, so readings without a time come first and a series' first reading has
     NULL predecessors. ``ts`` must be a timestamp.
+
+    Readings without a time are ordered by ``tiebreak`` alone; when it is text they are
+    sliced by its first ``id_prefix`` characters, which keeps their order, so even a
+    series whose readings all lack a time is split across tasks.
     """
     keys = list(keys)
     carried_cols = list(dict.fromkeys([ts, tiebreak, *columns]))
-    slice_col, carried_flag = "_slice", "_carried"
-
-    sliced = df.withColumn(slice_col, slice_of(ts, slice_seconds)).withColumn(carried_flag, F.lit(False))
+    major, minor, carried_flag = "_slice", "_subslice", "_carried"
+    text_tiebreak = isinstance(df.schema[tiebreak].dataType, StringType)
+    untimed_part = F.substring(F.col(tiebreak), 1, id_prefix) if text_tiebreak else F.lit("")
+
+    sliced = df.withColumns(
+        {
+            major: slice_of(ts, slice_seconds),
+            minor: F.when(F.col(ts).isNull(), untimed_part).otherwise(F.lit("")),
+            carried_flag: F.lit(False),
+        }
+    )
+    slice_order = [F.col(major).asc_nulls_first(), F.col(minor).asc_nulls_first()]
 
     # Last reading of each (series, slice): a partial aggregation, one row per slice.
-    last = sliced.groupBy(*keys, slice_col).agg(F.max(F.struct(*carried_cols)).alias("_last"))
+    last = sliced.groupBy(*keys, major, minor).agg(F.max(F.struct(*carried_cols)).alias("_last"))
     # Hand it to the series' next non-empty slice. This window sorts one row per slice.
-    by_slice = Window.partitionBy(*keys).orderBy(F.col(slice_col).asc_nulls_first())
+    by_slice = Window.partitionBy(*keys).orderBy(*slice_order)
     carried = (
-        last.withColumn("_next", F.lead(slice_col).over(by_slice))
-        .where(F.col("_next").isNotNull())
-        .select(*keys, F.col("_next").alias(slice_col), "_last.*")
+        last.withColumns({"_next": F.lead(major).over(by_slice), "_next_minor": F.lead(minor).over(by_slice)})
+        .where(F.col("_next").isNotNull() | F.col("_next_minor").isNotNull())
+        .select(*keys, F.col("_next").alias(major), F.col("_next_minor").alias(minor), "_last.*")
         .withColumn(carried_flag, F.lit(True))
     )
 
     combined = sliced.unionByName(carried, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, slice_col).orderBy(
+    w = Window.partitionBy(*keys, major, minor).orderBy(
         F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()
     )
     prev = {f"{prefix}{c}": F.lag(c).over(w) for c in carried_cols}
-    return combined.withColumns(prev).where(~F.col(carried_flag)).drop(slice_col, carried_flag)
+    return combined.withColumns(prev).where(~F.col(carried_flag)).drop(major, minor, carried_flag)
 
 
 NULL_SLICE = -(2**62)
