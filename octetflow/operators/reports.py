@@ -8,8 +8,6 @@ orderings use the sliced operators of :mod:`octetflow.operators.series`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
