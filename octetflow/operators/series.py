@@ -191,7 +191,9 @@ def running_total(
     """Cumulative sum of ``value`` per series, including the current row.
 
     Rows matching ``skip`` add zero; NULL values add zero. With ``modulus`` the total is
-    folded into ``[0, modulus)``, as a hardware counter would hold it.
+    folded into ``[0, modulus)``, as a hardware counter would hold it. This is one
+    running window per series, ordered by any columns; for time-ordered series of any
+    length use :func:`running_sum`, which slices them.
     """
     inc = F.coalesce(F.col(value), F.lit(0))
     if skip is not None:
