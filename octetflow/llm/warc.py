@@ -148,7 +148,7 @@ def normalise(archives: DataFrame) -> DataFrame:
                     ["archive", "offset", "size", "record_type", "record_id"],
                 )
 
-    files = archives.select("archive").repartition(F.col("archive"))
+    files = archives.select("archive").repartition(max(1, archives.count()), "archive")
     return stored(files.mapInArrow(rewrite, INDEX_SCHEMA), "archive-index")
 
 
