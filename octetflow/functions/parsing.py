@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed run of decimal digits, and nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optionally signed run of decimal digits, and nothing else: "$" would let a final line break through.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # The same, optionally followed by a fraction made only of zeros ("123.0").
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 # Calendar date and clock time, optional fraction, optional zone offset or Z.
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-ZONED_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONED_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from octetflow.functions.parsing import strict_integer, utc_timestamp
 from octetflow.schemas import MASTER_COLUMNS, POLL_COLUMNS, SERIES_KEYS
-from octetflow.sources.store import CheckFailed
+from octetflow.sources.store import CheckFailed, written_once
 
 # Target type of each typed poll column; the others stay text.
 POLL_TYPES = {
@@ -80,13 +80,12 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFram
 
 
 def require_unique_keys(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, check_name: str = "interface_keys_unique") -> None:
-    """Raise :class:`CheckFailed`, naming some offending tuples, when a key tuple repeats."""
-    dups = duplicate_keys(df, keys)
-    sample = dups.limit(20).collect()
-    if sample:
-        total = dups.count()
+    """Raise :class:`CheckFailed` when a key tuple repeats, naming the table that lists all of them and the first 20."""
+    if not duplicate_keys(df, keys).isEmpty():
+        dups = written_once(duplicate_keys(df, keys), "repeated-keys")
+        total, sample = dups.count(), dups.orderBy(*keys).limit(20).collect()
         names = ", ".join(repr(tuple(r[k] for k in keys)) for r in sample)
-        raise CheckFailed(check_name, f"{total} key pair(s) repeat, e.g. {names}")
+        raise CheckFailed(check_name, f"{total} key pair(s) repeat, all listed in {dups.inputFiles()[0].rpartition('/')[0]}: {names}")
 
 
 def padded_values(df: DataFrame, columns: Sequence[str] = SERIES_KEYS) -> DataFrame:

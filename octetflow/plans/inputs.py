@@ -1,8 +1,8 @@
 """The standard chain from a data folder's raw tables to clean polls, interfaces and intervals.
 
-Everything here is lazy except the dimension key check, which must pass before any
-join uses the dimension. Jobs build on :class:`Inputs` so that each report is one
-Spark plan from the raw scans to its result.
+Raw scans, typing and hashing are lazy. Clean polls are written once in a job's run and
+read back, because differencing reads them twice; so are intervals for jobs that use
+them more than once. The dimension's keys are checked before any join uses it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from octetflow.functions.hashing import row_hash
 from octetflow.operators import clean, intervals
 from octetflow.schemas import MASTER_COLUMNS, POLL_COLUMNS
 from octetflow.sources import tables
+from octetflow.sources.store import written_once
 
 
 class Inputs:
@@ -29,7 +30,7 @@ class Inputs:
         return tables.read_raw(self.spark, self.data_dir, name)
 
     def raw_polls(self, name: str) -> DataFrame:
-        return tables.spread(self.raw(name).select(*POLL_COLUMNS))
+        return self.raw(name).select(*POLL_COLUMNS)
 
     @cached_property
     def ranked_polls(self) -> DataFrame:
@@ -48,7 +49,7 @@ class Inputs:
 
     @cached_property
     def clean_polls(self) -> DataFrame:
-        return clean.clean_polls(self.ranked_polls, order_by=("landing", "row_hash"))
+        return written_once(clean.clean_polls(self.ranked_polls, order_by=("landing", "row_hash")), "clean-polls")
 
     @cached_property
     def raw_master(self) -> DataFrame:
@@ -65,6 +66,16 @@ class Inputs:
     def intervals(self) -> DataFrame:
         return intervals.counter_intervals(self.clean_polls, self.clean_interfaces)
 
+    @cached_property
+    def kept_intervals(self) -> DataFrame:
+        """The intervals, written once for jobs that read them more than once."""
+        return written_once(self.intervals, "intervals")
+
+    @cached_property
+    def traffic(self) -> DataFrame:
+        """Intervals from polls alone, without site, role or capacity; the master is not read."""
+        return intervals.interval_rows(self.clean_polls)
+
 
 # DuckDB statements of the same chain, used to test the Spark plans. Each constant is
 # a list of common table expressions over views named after the raw tables.

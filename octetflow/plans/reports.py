@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from octetflow.operators import reports
 from octetflow.operators.intervals import enrich, interval_rows
+from octetflow.sources.store import written_once
 from octetflow.plans.inputs import INTERVAL_CHAIN_SQL, POLL_CHAIN_SQL, CLEAN_INTERFACES_SQL, POLL_DELTAS_SQL, Inputs, with_ctes
 
 # Scheduled day the availability reports measure against, and its slots.
@@ -161,7 +162,7 @@ FROM intervals GROUP BY role, CAST(bucket_start AS DATE)""")
 
 def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten interfaces that moved the most bytes in both directions."""
-    return reports.top_talkers(Inputs(spark, data_dir).intervals, 10)
+    return reports.top_talkers(Inputs(spark, data_dir).traffic, 10)
 
 
 TOP_TALKERS_SQL = with_ctes(INTERVAL_CHAIN_SQL, """
@@ -189,7 +190,7 @@ WHERE rank <= 3""")
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive intervals above 80% utilisation, with start, length and peak."""
-    return reports.congestion_episodes(Inputs(spark, data_dir).intervals)
+    return reports.congestion_episodes(Inputs(spark, data_dir).kept_intervals)
 
 
 CONGESTION_EPISODES_SQL = with_ctes(INTERVAL_CHAIN_SQL, """
@@ -232,7 +233,7 @@ FROM marked WHERE flat GROUP BY device_id, interface_id, grp HAVING count(*) >=
 
 def traffic_since_reboot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per interface, bytes carried since its last detected reboot."""
-    return reports.traffic_since_reboot(Inputs(spark, data_dir).intervals)
+    return reports.traffic_since_reboot(written_once(Inputs(spark, data_dir).traffic, "traffic"))
 
 
 TRAFFIC_SINCE_REBOOT_SQL = with_ctes(INTERVAL_CHAIN_SQL, """
@@ -252,7 +253,7 @@ GROUP BY l.device_id, l.interface_id, l.last_reboot""")
 
 def device_reboots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected device restarts, with how many interfaces showed each."""
-    return reports.device_reboots(Inputs(spark, data_dir).intervals)
+    return reports.device_reboots(Inputs(spark, data_dir).traffic)
 
 
 DEVICE_REBOOTS_SQL = with_ctes(INTERVAL_CHAIN_SQL, """

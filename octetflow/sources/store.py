@@ -61,6 +61,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the shared root and read back, for jobs that use it more than once."""
+    path = f"{shared_root(df.sparkSession)}/{label}-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def namespace_for(data_dir: str) -> str:
     """A stable folder name for outputs derived from one input folder."""
     base = data_dir.rstrip("/").rsplit("/", 1)[-1] or "data"

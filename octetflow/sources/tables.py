@@ -8,7 +8,6 @@ is text, exactly as the collector or exporter wrote it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 POLLS = "if_polls"
 LATE_POLLS = "if_polls_late"
@@ -28,20 +27,6 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than there are cores.
-
-    A large dataset already arrives in many splits and is left alone; a dataset stored
-    as one big row group would otherwise be hashed and parsed by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hashing all columns spreads evenly even when one key is very common, and is
-        # deterministic, so a retried task sends the same rows to the same place.
-        return df.repartition(cores, F.xxhash64(*df.columns))
-    return df
-
-
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file-stream source accepts: folders as they are, one file as a glob of itself."""
     from octetflow.sources import fs

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 from octetflow.plans import reports
+from octetflow.operators.clean import clean_polls
 from octetflow.plans.inputs import Inputs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -17,9 +18,12 @@ def test_interval_plan_stays_in_the_jvm_and_limits_before_shuffle(spark):
     df = Inputs(spark, data_dir("sf0.001")).intervals
     plan = _plan(df)
     assert not any(node in plan for node in PYTHON_NODES)
+    # Polls are hashed, typed and deduplicated once; the intervals read the written result.
+    assert "WindowGroupLimit" not in plan and "sha2" not in plan
+    polls = _plan(clean_polls(Inputs(spark, data_dir("sf0.001")).ranked_polls, ("landing", "row_hash")))
     # row_number() == 1 is planned as a group limit on both sides of the poll_id shuffle.
-    assert plan.count("WindowGroupLimit") >= 2
-    assert "hashpartitioning(poll_id" in plan
+    assert polls.count("WindowGroupLimit") >= 2
+    assert "hashpartitioning(poll_id" in polls
     # Series windows are partitioned by series and slice, never by series alone on the polls.
     assert "hashpartitioning(device_id" in plan and "_slice" in plan
 
