@@ -2,8 +2,8 @@
 
 Texts are hashed into blocks of bounded size. Each block lists its distinct keys with its own
 counts, cut into buckets by key. A bucket's task adds up the lists of all blocks, and answers each block with what
-the others counted. Lists and answers travel as packed arrays, one row for each block and bucket, and an
-answer names only the keys that other blocks counted too.
+the others counted. Lists and answers travel as packed arrays, one row for each block and bucket; an
+answer takes a bit for each key and a byte for each that other blocks counted too.
 """
 
 from __future__ import annotations
@@ -51,6 +51,23 @@ def _own_counts(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.n
     return plain[starts], own
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts as bytes: a bit for each that is not zero, a byte for each of those, eight more for each above 254."""
+    some = counts > 0
+    large = counts[counts > 254]
+    return np.packbits(some).tobytes() + np.minimum(counts[some], 255).astype(np.uint8).tobytes() + large.astype(np.int64).tobytes()
+
+
+def unpacked_counts(data: bytes, size: int) -> np.ndarray:
+    bits = -(-size // 8)
+    some = np.unpackbits(np.frombuffer(data, np.uint8, bits), count=size).astype(bool)
+    small = np.frombuffer(data, np.uint8, int(some.sum()), bits).astype(np.int64)
+    small[small == 255] = np.frombuffer(data[bits + len(small) :], np.int64)
+    counts = np.zeros(size, dtype=np.int64)
+    counts[some] = small
+    return counts
+
+
 def with_totals(blocks: DataFrame, keys_of: Keys, use: Callable[[pa.Table, Totals], pa.Table], schema: str, exact: bool = True) -> DataFrame:
     """Run ``use`` on every block of texts, with the corpus-wide counts of the block's keys.
 
@@ -88,20 +105,16 @@ def with_totals(blocks: DataFrame, keys_of: Keys, use: Callable[[pa.Table, Total
         plain = np.zeros(len(distinct), dtype=bool)
         plain[place[~extra]] = True
         others = totals[place] - own
-        told, values, at = [], [], 0
+        told, at = [], 0
         for size in sizes:
-            part = others[at : at + size]
-            known = np.flatnonzero(part)
-            told.append(known.astype(np.uint32).tobytes())
-            values.append(part[known].tobytes())
+            told.append(packed_counts(others[at : at + size]))
             at += size
         count = len(sizes)
         return pa.table(
             {
                 "block": bucket["block"],
                 "bucket": bucket["bucket"],
-                "places": pa.array(told, pa.binary()),
-                "others": pa.array(values, pa.binary()),
+                "others": pa.array(told, pa.binary()),
                 "total": pa.array([int(totals[plain].sum())] * count, pa.int64()),
                 "kinds": pa.array([int((totals[plain] > 0).sum())] * count, pa.int64()),
             }
@@ -109,11 +122,11 @@ def with_totals(blocks: DataFrame, keys_of: Keys, use: Callable[[pa.Table, Total
 
     def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
         keys, counts = _own_counts(*keys_of(texts))
-        starts = np.searchsorted(keys, edges)
-        for bucket, places, others in zip(*(answers[c].to_pylist() for c in ("bucket", "places", "others"))):
-            counts[starts[bucket] + np.frombuffer(places, np.uint32)] += np.frombuffer(others, np.int64)
+        cuts = [*np.searchsorted(keys, edges), len(keys)]
+        for bucket, others in zip(answers["bucket"].to_pylist(), answers["others"].to_pylist()):
+            counts[cuts[bucket] : cuts[bucket + 1]] += unpacked_counts(others, cuts[bucket + 1] - cuts[bucket])
         return use(texts, Totals(keys, counts, sum(answers["total"].to_pylist()), sum(answers["kinds"].to_pylist())))
 
     asked = blocks.groupBy("block").applyInArrow(ask, "block int, bucket int, keys binary, counts binary, extra binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, places binary, others binary, total long, kinds long")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, others binary, total long, kinds long")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
