@@ -9,7 +9,7 @@ similarity reaches a threshold, and a component holds all texts that links conne
   linked sets cannot differ in all of them. Shingles that one text alone has never make a list.
 * Where light ends and heavy begins follows from what either way would cost on these texts.
 
-Sets that meet are compared exactly. In a long list all sets are first compared with one of
+Sets that meet are first compared by a 512-bit mark, which shows how much they differ at least, and then exactly. In a long list all sets are first compared with one of
 them, and only those that are still apart afterwards with each other; so a group of copies costs
 about as many comparisons as it has members.
 """
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from octetflow.llm.corpus_counts import FREE, Totals, in_blocks, with_totals
@@ -35,6 +35,28 @@ LIGHTEST_LIMIT = 24
 LEADER_ROUNDS = 2
 
 
+#: Columns of a set's mark: bit i tells whether the set has an odd number of shingles whose key falls on i.
+MARKS = [f"mark{k}" for k in range(8)]
+
+
+def _marks(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Eight 64-bit words for every set."""
+    places = np.repeat(np.arange(len(sizes)), sizes) * 512 + (keys >> np.uint64(55)).astype(np.int64)
+    odd = np.bincount(places, minlength=512 * len(sizes)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 8)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and marks of two sets leave room for a link.
+
+    Every bit in which the marks differ stands for a shingle that only one of the sets has, and linked sets of n and m
+    shingles have at most (100 - percent) / (100 + percent) * (n + m) of these.
+    """
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    apart = sum((F.bit_count(F.col(f"{a}.{mark}").bitwiseXOR(F.col(f"{b}.{mark}"))) for mark in MARKS), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
+
+
 def shingle_sets(texts: pa.Table, words_each: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text, text by text in order of key, and how many each has.
 
@@ -110,10 +132,11 @@ def _sets(documents: DataFrame, words_each: int, percent: int) -> DataFrame:
                 "shared": pa.array(shared, pa.binary()),
                 "scan": pa.array(scans, pa.int64()),
             }
+            | {mark: own for mark, own in zip(MARKS, _marks(keys, sizes).T.copy())}
         )
 
     id_type = documents.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, n_shingles long, node long, shared binary, scan long"
+    schema = f"id {id_type}, n_shingles long, node long, shared binary, scan long, " + ", ".join(f"{mark} long" for mark in MARKS)
     return stored(with_totals(in_blocks(documents), keys_of, use, schema, exact=False), "shingle-sets")
 
 
@@ -175,12 +198,13 @@ def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (n + m - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    size, sets = F.col("n_shingles"), nodes.select("node", "n_shingles", "shared")
-    sized = nodes.select("node", "n_shingles")
+    own = F.struct("n_shingles", *MARKS)
+    sets = nodes.select("node", "n_shingles", "shared")
     near = (
-        pairs.join(sized.select(F.col("node").alias("a"), size.alias("n")), "a")
-        .join(sized.select(F.col("node").alias("b"), size.alias("m")), "b")
-        .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+        pairs.join(nodes.select(F.col("node").alias("a"), own.alias("p")), "a")
+        .join(nodes.select(F.col("node").alias("b"), own.alias("q")), "b")
+        .where(_may_link("p", "q", percent))
+        .select("a", "b", F.col("p.n_shingles").alias("n"), F.col("q.n_shingles").alias("m"))
     )
     both = near.join(sets.select(F.col("node").alias("a"), F.col("shared").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shared").alias("y")), "b")
     return both.select("a", "b", "n", "m", "x", "y").mapInArrow(compare, "a long, b long")
@@ -230,9 +254,10 @@ def _connect(nodes: DataFrame, percent: int) -> DataFrame:
             pairs = met.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), "component", F.col("leader.component").alias("other"))
         else:
             # What is not in its list's leading component is compared with all others in the list.
-            outside = met.where(F.col("component") != F.col("leader.component")).select("key", F.col("node").alias("a"), "component")
-            others = met.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = outside.join(others, "key")
+            met = met.join(nodes.select("node", F.struct("n_shingles", *MARKS).alias("own")), "node")
+            outside = met.where(F.col("component") != F.col("leader.component")).select("key", F.col("node").alias("a"), "component", F.col("own").alias("p"))
+            others = met.select(F.col("key").alias("at"), F.col("node").alias("b"), F.col("component").alias("other"), F.col("own").alias("q"))
+            pairs = outside.join(others, (F.col("key") == F.col("at")) & (F.col("component") != F.col("other")) & _may_link("p", "q", percent))
         pairs = pairs.where("component <> other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = stored(_linked(stored(pairs, "pairs"), nodes, percent), "similar-pairs")
         found = new if found is None else found.unionByName(new)
@@ -250,7 +275,7 @@ def near_duplicates(
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sets = _sets(texts, words_each, percent)
-    nodes = sets.where(F.col("shared").isNotNull()).groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared"), F.first("scan").alias("scan"))
+    nodes = sets.where(F.col("shared").isNotNull()).groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), *(F.first(c).alias(c) for c in ["shared", "scan", *MARKS]))
     joined = _connect(stored(nodes, "nodes"), percent)
     placed = sets.select("id", "n_shingles", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = placed.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
