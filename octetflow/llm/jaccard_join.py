@@ -254,10 +254,13 @@ def _connect(nodes: DataFrame, percent: int) -> DataFrame:
             pairs = met.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), "component", F.col("leader.component").alias("other"))
         else:
             # What is not in its list's leading component is compared with all others in the list.
-            met = met.join(nodes.select("node", F.struct("n_shingles", *MARKS).alias("own")), "node")
+            # Each set brings its lists along, so that two sets meet in the first one they share and in no other.
+            own = met.groupBy("node").agg(F.collect_list("key").alias("keys")).join(nodes.select("node", "n_shingles", *MARKS), "node")
+            met = met.join(own.select("node", F.struct("n_shingles", "keys", *MARKS).alias("own")), "node")
             outside = met.where(F.col("component") != F.col("leader.component")).select("key", F.col("node").alias("a"), "component", F.col("own").alias("p"))
             others = met.select(F.col("key").alias("at"), F.col("node").alias("b"), F.col("component").alias("other"), F.col("own").alias("q"))
-            pairs = outside.join(others, (F.col("key") == F.col("at")) & (F.col("component") != F.col("other")) & _may_link("p", "q", percent))
+            first = F.array_min(F.array_intersect("p.keys", "q.keys")) == F.col("key")
+            pairs = outside.join(others, (F.col("key") == F.col("at")) & (F.col("component") != F.col("other")) & _may_link("p", "q", percent) & first)
         pairs = pairs.where("component <> other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = stored(_linked(stored(pairs, "pairs"), nodes, percent), "similar-pairs")
         found = new if found is None else found.unionByName(new)
