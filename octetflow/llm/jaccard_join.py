@@ -287,9 +287,18 @@ def near_duplicates(
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of every group of near-duplicates: that with the smallest id."""
-    found = near_duplicates(documents).where("doc_id <> component_id").select("doc_id")
-    return documents.join(found.distinct(), "doc_id", "left_anti")
+    """``documents`` with one row of every group of near-duplicates: that with the smallest ``doc_id``.
+
+    A row without an id stays only where no row of its group has one. Of rows with equal id and text any one stays.
+    All rows without a word (NULL, empty, blank) stay.
+    """
+    row = F.array(F.col("doc_id").isNull().cast("long"), F.col("doc_id").cast("long"), F.xxhash64("text"))
+    found = stored(near_duplicates(documents.select(row.alias("row"), "text"), id_column="row"), "copies")
+    copies = found.where("row <> component_id").select(F.col("row").alias("copy")).distinct()
+    repeated = found.where("n_shingles > 0").groupBy(F.col("row").alias("again")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("again")
+    kept = documents.join(copies, row == F.col("copy"), "left_anti")
+    once = kept.join(repeated, row == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, row == F.col("again"), "left_anti").unionByName(once)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

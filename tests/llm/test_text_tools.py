@@ -99,6 +99,15 @@ def test_components_match_all_pairs(spark):
     assert found == {k: (len(sets[k]), first[k]) for k in sets}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{k}" for k in range(30))
+    near = text + " more"
+    rows = [(3, near), (1, text), (1, text), (None, near), (5, None), (5, None), (6, ""), (7, "other words"), (None, "only here"), (None, "only here")]
+    kept = [(r.doc_id, r.text) for r in jaccard_join.one_of_each(texts(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (5, None), (5, None), (6, ""), (7, "other words"), (None, "only here")], key=str)
+    assert jaccard_join.one_of_each(texts(spark, [])).collect() == []
+
+
 def test_subset_sizes_cover_every_linked_pair():
     for n in range(1, 25):
         for m in range(1, 25):
