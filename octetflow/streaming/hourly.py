@@ -6,6 +6,7 @@ closes the hour's last interval is in the same window. When the watermark passes
 window's end, Spark emits it once and drops its state; polls that arrive after that
 are dropped as too late. Deltas inside the window follow the interval rules (reboot
 gives NULL, a wrap adds 2^32 once) and are summed by the hour of the interval's start.
+Hours that no later poll has closed yet can be read as provisional rows from the landed polls.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from octetflow.functions.counters import COUNTER_MODULUS, POLL_SECONDS
+from octetflow.functions.counters import POLL_SECONDS, corrected_delta
 from octetflow.operators.clean import type_polls
 from octetflow.schemas import POLL_COLUMNS, SERIES_KEYS
 from octetflow.sources import tables
@@ -23,11 +24,6 @@ from octetflow.streaming.sources import poll_stream
 KEYS = list(SERIES_KEYS)
 
 
-def _corrected(cur: Column, prev: Column, reboot: Column) -> Column:
-    raw = cur - prev
-    return F.when(reboot, F.lit(None).cast("bigint")).when(raw < 0, raw + F.lit(COUNTER_MODULUS)).otherwise(raw)
-
-
 def hourly_from_windows(windows: DataFrame) -> DataFrame:
     """Per (interface, hour window) of gathered polls, the hour's interval totals."""
     ordered = F.array_sort(F.col("polls"))
@@ -48,7 +44,7 @@ def hourly_from_windows(windows: DataFrame) -> DataFrame:
 
     def delta(x: Column, field: str) -> Column:
         reboot = (x["c"]["sys_uptime_s"] - x["p"]["sys_uptime_s"]) < 0
-        return _corrected(x["c"][field], x["p"][field], reboot)
+        return corrected_delta(x["c"][field] - x["p"][field], reboot)
 
     deltas = F.transform(in_hour, lambda x: F.struct(delta(x, "in_octets").alias("i"), delta(x, "out_octets").alias("o")))
 
@@ -67,15 +63,31 @@ def hourly_from_windows(windows: DataFrame) -> DataFrame:
     ).where(F.col("intervals") > 0)
 
 
+def _hours(polls: DataFrame, lookahead_minutes: int) -> DataFrame:
+    """Hourly traffic of typed polls that hold each poll_id once."""
+    reading = F.struct("poll_ts", "poll_id", "in_octets", "out_octets", "sys_uptime_s")
+    window = F.window("poll_ts", f"{60 + lookahead_minutes} minutes", "60 minutes")
+    return hourly_from_windows(polls.groupBy(*KEYS, window).agg(F.collect_list(reading).alias("polls")))
+
+
+def _timed(polls: DataFrame) -> DataFrame:
+    return type_polls(polls.select(*POLL_COLUMNS)).where(F.col("poll_ts").isNotNull())
+
+
 def hourly_stream(polls: DataFrame, lateness: str = "30 minutes", lookahead_minutes: int = 60) -> DataFrame:
     """Streaming hourly traffic from a raw poll stream; rows appear as hours close."""
-    typed = type_polls(polls.select(*POLL_COLUMNS)).where(F.col("poll_ts").isNotNull())
-    watermarked = typed.withWatermark("poll_ts", lateness).dropDuplicatesWithinWatermark(["poll_id"])
-    reading = F.struct("poll_ts", "poll_id", "in_octets", "out_octets", "sys_uptime_s")
-    windows = watermarked.groupBy(
-        *KEYS, F.window("poll_ts", f"{60 + lookahead_minutes} minutes", "60 minutes")
-    ).agg(F.collect_list(reading).alias("polls"))
-    return hourly_from_windows(windows)
+    once = _timed(polls).withWatermark("poll_ts", lateness).dropDuplicatesWithinWatermark(["poll_id"])
+    return _hours(once, lookahead_minutes)
+
+
+def open_hours(polls: DataFrame, closed: DataFrame, lookahead_minutes: int = 60) -> DataFrame:
+    """Traffic so far of the hours after the last one in ``closed``, from the raw polls landed up to now."""
+    last = closed.agg(F.max("hour")).first()[0]
+    timed = _timed(polls)
+    if last is not None:
+        timed = timed.where(F.col("poll_ts") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    hours = _hours(timed.dropDuplicates(["poll_id"]), lookahead_minutes)
+    return hours if last is None else hours.where(F.col("hour") > F.lit(last))
 
 
 def run_hourly_stream(
@@ -108,10 +120,16 @@ def run_hourly_stream(
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Run the hourly stream over both poll landings into a Parquet sink, with one restart."""
+    """Run the hourly stream over both poll landings into a Parquet sink, with one restart.
+
+    ``provisional`` marks the latest hours, which the stream has yet to close.
+    """
     store = store or TableStore.for_inputs(spark, data_dir)
     run = store.folder("streams", "hourly", new_run_id())
     sources = [tables.table_path(data_dir, n) for n in tables.POLL_LANDINGS]
     for _attempt in range(2):
         run_hourly_stream(spark, sources, f"{run}/table", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/table")
+    closed = spark.read.parquet(f"{run}/table")
+    first, second = (tables.read_raw(spark, data_dir, n).select(*POLL_COLUMNS) for n in tables.POLL_LANDINGS)
+    still_open = open_hours(first.unionByName(second), closed)
+    return closed.withColumn("provisional", F.lit(False)).unionByName(still_open.withColumn("provisional", F.lit(True)))

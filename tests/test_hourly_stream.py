@@ -6,8 +6,13 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+from conftest import data_dir
+
 from octetflow.schemas import RAW_POLLS
-from octetflow.streaming.hourly import run_hourly_stream
+from octetflow.sources.fs import qualify
+from octetflow.sources.store import AppendTable
+from octetflow.streaming.hourly import open_hours, run_hourly_stream, stream_hourly_throughput
+from octetflow.streaming.landing import land_polls_stream
 
 
 def _write(spark, folder: str, rows) -> None:
@@ -33,9 +38,32 @@ def test_hours_close_once_and_late_polls_are_dropped(spark):
     assert sorted(first) == [base, base + timedelta(hours=1), base + timedelta(hours=2)]
     assert all(r.intervals == 12 and r.in_octets == 1200 for r in first.values())
 
+    # The hours after these are still open. 03:55 has its next poll more than an hour later.
+    polls = spark.read.parquet(early).unionByName(spark.read.parquet(late))
+    waiting = [(r.hour, r.intervals, r.in_octets) for r in open_hours(polls, spark.read.parquet(table)).collect()]
+    assert waiting == [(base + timedelta(hours=3), 11, 1100)]
+
     # A poll for a closed hour arrives after the watermark passed it: it is dropped.
     _write(spark, late, [_poll(2000, base + timedelta(minutes=7), 9_999_999)])
     run_hourly_stream(spark, [early, late], table, checkpoint, lateness="30 minutes", lookahead_minutes=60)
     again = {r.hour: r for r in spark.read.parquet(table).collect()}
     assert again[base].in_octets == 1200
     assert len(spark.read.parquet(table).collect()) == len(again)
+
+
+def test_open_hours_complete_the_day(spark):
+    rows = stream_hourly_throughput(spark, data_dir("sf0.001")).collect()
+    assert len({(r.device_id, r.interface_id, r.hour) for r in rows}) == len(rows)
+    provisional = {r.hour for r in rows if r.provisional}
+    closed = {r.hour for r in rows if not r.provisional}
+    assert len(provisional | closed) == 24 and min(provisional) > max(closed)
+
+
+def test_landed_rows_name_their_landing_not_its_part_files(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    for i in range(2):
+        _write(spark, landing, [_poll(i, datetime(2026, 3, 2), i)])
+    target = AppendTable(spark, os.path.join(root, "table"))
+    land_polls_stream(spark, [("polls", landing)], target, os.path.join(root, "checkpoints"))
+    assert [r.source_file for r in target.read().collect()] == [qualify(spark, landing)] * 2
