@@ -20,6 +20,8 @@ from octetflow.schemas import SERIES_KEYS
 KEYS = list(SERIES_KEYS)
 # Scale from median absolute deviation to a standard deviation under normal noise.
 MAD_TO_SIGMA = 1.4826
+# Stands in for the hour of day in baselines over all hours.
+WHOLE_DAY = -1
 
 
 def all_day_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,22 +38,27 @@ def time_of_day_anomalies(
     The baseline is the median rate per (interface, UTC hour of day) and the spread its
     median absolute deviation; an interval is flagged when it lies more than
     ``threshold`` robust standard deviations (at least ``floor_mbps``) from the median.
+    Where an hour of day has fewer than ``min_samples`` intervals, the baseline covers the
+    interface's whole day instead. ``samples`` counts the intervals that a baseline rests on.
     """
     hour_of_day = (F.floor(F.unix_micros("bucket_start") / F.lit(3_600_000_000)) % 24).cast("int")
     rated = intervals.where(F.col("in_mbps").isNotNull()).withColumn("hour_of_day", hour_of_day)
-    group = [*KEYS, "hour_of_day"]
-    centre = rated.groupBy(*group).agg(
+    group = [*KEYS, "basis"]
+    # Every interval counts for its hour of day and for the whole day.
+    basis = rated.select(*KEYS, "in_mbps", F.explode(F.array("hour_of_day", F.lit(WHOLE_DAY))).alias("basis"))
+    centre = basis.groupBy(*group).agg(
         F.percentile_approx("in_mbps", 0.5).alias("baseline_mbps"), F.count(F.lit(1)).alias("samples")
     )
-    with_centre = rated.join(centre, group)
-    spread = with_centre.groupBy(*group).agg(
+    spread = basis.join(centre, group).groupBy(*group, "baseline_mbps", "samples").agg(
         F.percentile_approx(F.abs(F.col("in_mbps") - F.col("baseline_mbps")), 0.5).alias("mad")
     )
-    scored = with_centre.join(spread, group).withColumn(
+    enough = centre.where((F.col("samples") >= min_samples) & (F.col("basis") != WHOLE_DAY))
+    hours = enough.select(*KEYS, F.col("basis").alias("hour_of_day"), F.col("basis").alias("own"))
+    judged = rated.join(hours, [*KEYS, "hour_of_day"], "left").withColumn("basis", F.coalesce("own", F.lit(WHOLE_DAY)))
+    scored = judged.join(spread, group).withColumn(
         "spread_mbps", F.greatest(F.col("mad") * MAD_TO_SIGMA, F.lit(floor_mbps / threshold))
     ).withColumn("score", (F.col("in_mbps") - F.col("baseline_mbps")) / F.col("spread_mbps"))
-    flagged = scored.where((F.col("samples") >= min_samples) & (F.abs(F.col("score")) > threshold))
-    return flagged.select(
+    return scored.where(F.abs(F.col("score")) > threshold).select(
         *KEYS, "bucket_start", "in_mbps", "baseline_mbps", "spread_mbps", "score", "samples",
         F.when(F.col("score") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
     )

@@ -29,6 +29,14 @@ def test_a_spike_against_a_steady_hour_is_flagged(spark):
     assert abs(flagged[0].score) > 4 and flagged[0].samples == 24
 
 
+def test_an_hour_with_few_intervals_is_judged_against_the_whole_day(spark):
+    base = datetime(2026, 3, 1, 9, 0)
+    rows = [_interval("a", base + timedelta(minutes=5 * i), 10.0 + 0.01 * i) for i in range(12)]
+    rows += [_interval("a", base + timedelta(hours=3, minutes=5 * i), 80.0 if i == 2 else 10.0) for i in range(5)]
+    flagged = time_of_day_anomalies(spark.createDataFrame(rows, INTERVALS)).collect()
+    assert [(r.bucket_start, r.samples) for r in flagged] == [(base + timedelta(hours=3, minutes=10), 17)]
+
+
 def test_peak_forecast_extends_the_daily_trend(spark):
     rows = []
     for day, peak in ((0, 40.0), (1, 50.0)):
