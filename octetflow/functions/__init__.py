@@ -14,7 +14,6 @@ from octetflow.functions.parsing import (
     normalised_status,
     null_tokens,
     strict_integer,
-    trim_spaces,
     utc_timestamp,
     whole_number,
 )
@@ -29,7 +28,6 @@ __all__ = [
     "reboot_flag",
     "row_hash",
     "strict_integer",
-    "trim_spaces",
     "utc_timestamp",
     "utilisation_pct",
     "whole_number",

@@ -63,11 +63,6 @@ def null_tokens(c: str | Column, tokens: tuple[str, ...] = ("", "NULL")) -> Colu
     return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
 
 
-def trim_spaces(c: str | Column) -> Column:
-    """Strip leading and trailing U+0020 only; tabs and other white space stay."""
-    return F.trim(_col(c))
-
-
 def normalised_status(c: str | Column) -> Column:
     """admin_status trimmed of spaces and lower-cased, for up/down comparisons."""
     return F.lower(F.trim(_col(c)))

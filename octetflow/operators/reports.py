@@ -527,16 +527,34 @@ def interface_availability(polls: DataFrame, interfaces: DataFrame, start: str,
     )
 
 
-def unwrapped_counters(polls: DataFrame, modulus: int = COUNTER_MODULUS) -> DataFrame:
-    """Per series, running totals of corrected deltas: a counter that never rolls over."""
+def counter_totals(polls: DataFrame, modulus: int = COUNTER_MODULUS) -> DataFrame:
+    """Timed polls with their deltas and flags, and ``total_in`` and ``total_out`` per series up to each poll."""
     from octetflow.operators.intervals import classify_deltas
 
     timed = polls.where(F.col("poll_ts").isNotNull())
     d = classify_deltas(poll_deltas(timed), modulus)
-    totals = series.running_sum(
+    return series.running_sum(
         d, {"total_in": F.col("in_octets_delta"), "total_out": F.col("out_octets_delta")}
     )
-    return totals.select(*KEYS, "poll_ts", "total_in", "total_out")
+
+
+def unwrapped_counters(polls: DataFrame, modulus: int = COUNTER_MODULUS) -> DataFrame:
+    """Per series, running totals of corrected deltas: a counter that never rolls over."""
+    return counter_totals(polls, modulus).select(*KEYS, "poll_ts", "total_in", "total_out")
+
+
+def totals_since_restart(totals: DataFrame) -> DataFrame:
+    """The totals of :func:`counter_totals`, starting again from zero at each series' last restart."""
+    since = series.rebase_at(
+        totals,
+        KEYS,
+        ["poll_ts", "poll_id"],
+        {"since_in": "total_in", "since_out": "total_out"},
+        F.col("reboot_flag"),
+        last=True,
+        reached="restarted",
+    )
+    return since.select(*KEYS, "poll_ts", "since_in", "since_out", "restarted")
 
 
 def distinct_series_per_site(polls: DataFrame, interfaces: DataFrame, rsd: float = 0.01) -> DataFrame:

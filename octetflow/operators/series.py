@@ -10,7 +10,7 @@ series' previous non-empty slice, carried forward. The result is exactly the glo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -209,28 +209,32 @@ def rebase_at(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    value: str,
+    values: Mapping[str, str],
     marker: Column,
     offset: int = 0,
-    out: str | None = None,
+    last: bool = False,
+    reached: str | None = None,
 ) -> DataFrame:
-    """From a series' first marked row on, return ``value - anchor + offset``; before it, ``value``.
+    """Restart counters at a series' first (or ``last``) marked row.
+
+    ``values`` maps each new column to the counter it restates: from the marked row on it
+    is the counter less its value at that row, plus ``offset``; before it, and in series
+    without a marked row, the counter itself. ``reached`` names a column that tells
+    whether a row is the marked one or comes after it.
 
-    The anchor is the value at that first marked row. Unmarked series keep their
-    values. The marked row of each series is found by a grouped aggregation and joined
-    back, so no window ever holds a whole series.
+    The marked row of each series is found by a grouped aggregation and joined back, so
+    no window ever holds a whole series. ``df`` is read twice.
     """
-    out = out or value
     keys = list(keys)
     position = F.struct(*[F.col(c) for c in order_by])
-    marks = (
-        df.where(marker)
-        .groupBy(*keys)
-        .agg(F.min_by(F.struct(position.alias("_at"), F.col(value).alias("_anchor")), position).alias("_m"))
-        .select(*keys, "_m._at", "_m._anchor")
-    )
-    joined = df.join(marks, keys, "left")
-    rebased = F.when(
-        F.col("_at").isNotNull() & (position >= F.col("_at")), F.col(value) - F.col("_anchor") + F.lit(offset)
-    ).otherwise(F.col(value))
-    return joined.withColumn(out, rebased).drop("_at", "_anchor")
+    pick = F.max_by if last else F.min_by
+    anchor = F.struct(position.alias("_at"), *[F.col(c).alias(f"_from_{out}") for out, c in values.items()])
+    marks = df.where(marker).groupBy(*keys).agg(pick(anchor, position).alias("_m")).select(*keys, "_m.*")
+    joined = df.join(marks, keys, "left").withColumn("_reached", F.col("_at").isNotNull() & F.coalesce(position >= F.col("_at"), F.lit(False)))
+    rebased = {
+        out: F.when(F.col("_reached"), F.col(c) - F.col(f"_from_{out}") + F.lit(offset)).otherwise(F.col(c))
+        for out, c in values.items()
+    }
+    if reached:
+        rebased[reached] = F.col("_reached")
+    return joined.withColumns(rebased).drop("_at", "_reached", *[f"_from_{out}" for out in values])

@@ -563,6 +563,34 @@ WINDOW w AS (PARTITION BY device_id, interface_id ORDER BY poll_ts, poll_id NULL
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
 
 
+
+def totals_since_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interface's running byte totals, counted from its last detected restart on."""
+    totals = reports.counter_totals(Inputs(spark, data_dir).clean_polls)
+    kept = totals.select("device_id", "interface_id", "poll_ts", "poll_id", "total_in", "total_out", "reboot_flag")
+    return reports.totals_since_restart(written_once(kept, "counter-totals"))
+
+
+TOTALS_SINCE_RESTART_SQL = with_ctes(POLL_CHAIN_SQL, """
+, d AS (
+  SELECT device_id, interface_id, poll_ts, poll_id,
+         in_octets - lag(in_octets) OVER w AS raw_in, out_octets - lag(out_octets) OVER w AS raw_out,
+         sys_uptime_s - lag(sys_uptime_s) OVER w AS up_d, row_number() OVER w AS place
+  FROM clean_polls WHERE poll_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY device_id, interface_id ORDER BY poll_ts, poll_id NULLS FIRST)
+), restarts AS (
+  SELECT device_id, interface_id, max(place) AS marker FROM d WHERE up_d < 0 GROUP BY ALL
+)
+SELECT d.device_id, d.interface_id, d.poll_ts,
+       CAST(sum(CASE WHEN marker IS NOT NULL AND place <= marker AND after THEN 0
+                     WHEN up_d < 0 THEN 0 WHEN raw_in < 0 THEN raw_in + 4294967296 ELSE coalesce(raw_in, 0) END) OVER w AS BIGINT) AS since_in,
+       CAST(sum(CASE WHEN marker IS NOT NULL AND place <= marker AND after THEN 0
+                     WHEN up_d < 0 THEN 0 WHEN raw_out < 0 THEN raw_out + 4294967296 ELSE coalesce(raw_out, 0) END) OVER w AS BIGINT) AS since_out,
+       after AS restarted
+FROM (SELECT d.*, marker, coalesce(place >= marker, false) AS after
+      FROM d LEFT JOIN restarts r ON d.device_id = r.device_id AND d.interface_id = r.interface_id) d
+WINDOW w AS (PARTITION BY device_id, interface_id, after ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+
 def approx_series_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct polled interfaces per site."""
     inputs = Inputs(spark, data_dir)

@@ -123,15 +123,17 @@ class TableStore:
         metrics: Mapping[str, Column] | None = None,
         check: Callable[[dict, DataFrame], None] | None = None,
         partition_by: tuple[str, ...] = (),
+        version: str | None = None,
     ) -> Published:
         """Write ``df`` as a new, not yet current, version of ``name`` and run its checks.
 
         ``metrics`` are aggregated during the write itself (one pass over the data) and
         handed to ``check`` together with the written rows read back from storage;
         ``check`` raises :class:`CheckFailed` to stop the publish, and the version is
-        then removed. Call :meth:`commit` to make a staged version current.
+        then removed. Call :meth:`commit` to make a staged version current. ``version``
+        names its folder, where tables that belong together share one.
         """
-        version = self.folder(name, f"v{new_run_id()}")
+        version = self.folder(name, version or f"v{new_run_id()}")
         observation = None
         if metrics:
             observation = Observation(f"{name}-{uuid.uuid4().hex[:8]}")

@@ -10,7 +10,7 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
-RAW_TABLES = ("if_polls", "if_polls_late", "if_master", "staged_polls")
+RAW_TABLES = ("if_polls", "if_polls_late", "if_master", "staged_polls", "traffic_history")
 
 
 def data_root() -> str:

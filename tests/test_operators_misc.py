@@ -33,7 +33,7 @@ def test_append_batches_keeps_repeats(spark):
 def test_rebase_at_marked_row(spark):
     rows = [("a", i, v, i == 3) for i, v in enumerate([10, 20, 30, 40, 50])] + [("b", i, v, False) for i, v in enumerate([1, 2])]
     df = spark.createDataFrame(rows, "k string, n int, v bigint, m boolean")
-    out = rebase_at(df, ["k"], ["n"], "v", F.col("m"), offset=5, out="r")
+    out = rebase_at(df, ["k"], ["n"], {"r": "v"}, F.col("m"), offset=5)
     got = {(r.k, r.n): r.r for r in out.collect()}
     assert [got[("a", i)] for i in range(5)] == [10, 20, 30, 5, 15]
     assert [got[("b", i)] for i in range(2)] == [1, 2]
