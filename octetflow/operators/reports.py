@@ -195,8 +195,12 @@ def busiest_interfaces_per_site(intervals: DataFrame, top: int = 3) -> DataFrame
 
 
 def congestion_episodes(intervals: DataFrame, threshold: float = THRESHOLD_PCT, minutes_per_interval: int = 5) -> DataFrame:
-    """Maximal runs of consecutive intervals above ``threshold`` per series."""
-    hot = series.runs(intervals, F.col("util_pct") > threshold)
+    """Maximal runs of consecutive intervals above ``threshold`` per series.
+
+    ``intervals`` must carry the closing poll's ``poll_ts`` and ``poll_id``, which order them
+    even where two start at the same time.
+    """
+    hot = series.runs(intervals, F.col("util_pct") > threshold, ts="poll_ts", tiebreak="poll_id")
     return hot.groupBy(*KEYS, "run_no").agg(
         F.min("bucket_start").alias("episode_start"),
         F.max("bucket_start").alias("episode_last"),
@@ -211,7 +215,8 @@ def congestion_episodes(intervals: DataFrame, threshold: float = THRESHOLD_PCT,
 def stuck_counters(interval_rows: DataFrame, min_intervals: int = 3) -> DataFrame:
     """Runs of at least ``min_intervals`` flat intervals while the link reported up.
 
-    ``interval_rows`` must carry the closing poll's ``admin_status``.
+    ``interval_rows`` must carry the closing poll's ``admin_status``, and its ``poll_ts`` and
+    ``poll_id``, which order intervals that start at the same time.
     """
     flat = (
         (F.col("in_octets_delta") == 0)
@@ -219,7 +224,7 @@ def stuck_counters(interval_rows: DataFrame, min_intervals: int = 3) -> DataFram
         & ~F.col("reboot_flag")
         & (normalised_status("admin_status") == "up")
     )
-    in_runs = series.runs(interval_rows, flat)
+    in_runs = series.runs(interval_rows, flat, ts="poll_ts", tiebreak="poll_id")
     return (
         in_runs.groupBy(*KEYS, "run_no")
         .agg(

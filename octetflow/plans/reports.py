@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from octetflow.operators import reports
-from octetflow.operators.intervals import enrich, interval_rows
+from octetflow.operators.intervals import enrich, interval_rows, with_rates
 from octetflow.sources.store import written_once
 from octetflow.plans.inputs import INTERVAL_CHAIN_SQL, POLL_CHAIN_SQL, CLEAN_INTERFACES_SQL, POLL_DELTAS_SQL, Inputs, with_ctes
 
@@ -190,16 +190,20 @@ WHERE rank <= 3""")
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive intervals above 80% utilisation, with start, length and peak."""
-    return reports.congestion_episodes(Inputs(spark, data_dir).kept_intervals)
+    inputs = Inputs(spark, data_dir)
+    rated = with_rates(enrich(inputs.traffic, inputs.clean_interfaces))
+    kept = rated.select("device_id", "interface_id", "bucket_start", "poll_ts", "poll_id", "util_pct")
+    return reports.congestion_episodes(written_once(kept, "utilisation"))
 
 
 CONGESTION_EPISODES_SQL = with_ctes(INTERVAL_CHAIN_SQL, """
 , marked AS (
   SELECT *, coalesce(util_pct > 80, false) AS hot,
-         row_number() OVER (PARTITION BY device_id, interface_id ORDER BY bucket_start) AS rn
-  FROM intervals
+         row_number() OVER (PARTITION BY device_id, interface_id ORDER BY poll_ts, poll_id NULLS FIRST) AS rn
+  FROM (SELECT r.*, r.in_octets_delta * 8 / 300 / 1e6 / NULLIF(m.rated_mbps, 0) * 100 AS util_pct
+        FROM interval_rows r LEFT JOIN clean_interfaces m ON m.device_id = r.device_id AND m.interface_id = r.interface_id)
 ), grouped AS (
-  SELECT *, rn - row_number() OVER (PARTITION BY device_id, interface_id, hot ORDER BY bucket_start) AS grp
+  SELECT *, rn - row_number() OVER (PARTITION BY device_id, interface_id, hot ORDER BY rn) AS grp
   FROM marked
 )
 SELECT device_id, interface_id, min(bucket_start) AS episode_start, max(bucket_start) AS episode_last,
@@ -215,7 +219,7 @@ def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STUCK_COUNTERS_SQL = with_ctes(POLL_CHAIN_SQL + (POLL_DELTAS_SQL,), """
 , rows AS (
-  SELECT device_id, interface_id, prev_poll_ts AS bucket_start,
+  SELECT device_id, interface_id, prev_poll_ts AS bucket_start, poll_ts, poll_id,
          coalesce(
            (CASE WHEN uptime_delta < 0 THEN NULL WHEN raw_in < 0 THEN raw_in + 4294967296 ELSE raw_in END) = 0
            AND (CASE WHEN uptime_delta < 0 THEN NULL WHEN raw_out < 0 THEN raw_out + 4294967296 ELSE raw_out END) = 0
@@ -223,8 +227,8 @@ STUCK_COUNTERS_SQL = with_ctes(POLL_CHAIN_SQL + (POLL_DELTAS_SQL,), """
            AND lower(trim(admin_status, ' ')) = 'up', false) AS flat
   FROM poll_deltas WHERE prev_poll_ts IS NOT NULL
 ), marked AS (
-  SELECT *, row_number() OVER (PARTITION BY device_id, interface_id ORDER BY bucket_start)
-          - row_number() OVER (PARTITION BY device_id, interface_id, flat ORDER BY bucket_start) AS grp
+  SELECT *, row_number() OVER (PARTITION BY device_id, interface_id ORDER BY poll_ts, poll_id NULLS FIRST)
+          - row_number() OVER (PARTITION BY device_id, interface_id, flat ORDER BY poll_ts, poll_id NULLS FIRST) AS grp
   FROM rows
 )
 SELECT device_id, interface_id, min(bucket_start) AS run_start, max(bucket_start) AS run_last, count(*) AS intervals

@@ -206,6 +206,10 @@ class AppendTable:
                 chosen[key] = e.path
         return chosen, compactions
 
+    def has_run(self, key: str) -> bool:
+        """Whether a run with this key is committed."""
+        return key in self._runs()[0]
+
     def committed_runs(self, before: str | None = None, upto: str | None = None) -> list[str]:
         """Committed run folders in key order, one attempt per key, optionally bounded by key.
 

@@ -120,6 +120,9 @@ class IntervalState:
         return earliest.join(found, KEYS, "left").select(*KEYS, F.coalesce("_prev", "_first_new").alias("_from"))
 
     def handle(self, raw_batch: DataFrame, batch_key: str) -> None:
+        """Apply one batch; a batch that is in all three tables already is done and skipped."""
+        if all(table.has_run(batch_key) for table in (self.clean, self.intervals, self.alerts)):
+            return
         accepted = self.clean.append(self.new_polls(raw_batch, batch_key), run_key=batch_key, partition_by=("_slice",))
         new_rows = self.spark.read.parquet(accepted.path).where(F.col("poll_ts").isNotNull())
         earliest = new_rows.groupBy(*KEYS).agg(F.min("_slice").alias("_first_new"))
