@@ -1,8 +1,7 @@
 """The standard chain from a data folder's raw tables to clean polls, interfaces and intervals.
 
 Raw scans, typing and hashing are lazy. Clean polls are written once in a job's run and
-read back, because differencing reads them twice; so are intervals for jobs that use
-them more than once. The dimension's keys are checked before any join uses it.
+read back, because differencing reads them twice. The dimension's keys are checked before any join uses it.
 """
 
 from __future__ import annotations
@@ -66,11 +65,6 @@ class Inputs:
     def intervals(self) -> DataFrame:
         return intervals.counter_intervals(self.clean_polls, self.clean_interfaces)
 
-    @cached_property
-    def kept_intervals(self) -> DataFrame:
-        """The intervals, written once for jobs that read them more than once."""
-        return written_once(self.intervals, "intervals")
-
     @cached_property
     def traffic(self) -> DataFrame:
         """Intervals from polls alone, without site, role or capacity; the master is not read."""
