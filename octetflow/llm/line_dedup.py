@@ -1,7 +1,8 @@
-"""Boilerplate lines by site-relative frequency: a line that a large share of a site's pages contain is dropped.
+"""Boilerplate lines by site-relative frequency: a line that too large a share of a site's pages contain is dropped.
 
 A menu, banner or notice is common on its own site and may occur nowhere else, so each line is
-counted against the pages of its host, never against the whole corpus.
+counted against the pages of its host, never against the whole corpus. A word or two may recur by
+chance, a long line hardly ever does, so the share that is allowed falls with the length of the line.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from octetflow.llm.storage import stored, table
 
-#: Lines on more than this share of a host's pages are boilerplate.
-MAX_SHARE = 0.1
+#: Lines on more than this share of a host's pages are boilerplate, however short they are.
+MAX_SHARE = 0.02
+#: The same for lines of at least ``LONG_LINE`` characters. In between, the share falls as the length grows.
+LONG_SHARE, LONG_LINE = 0.001, 50
 #: Lines on fewer pages than this stay, whatever their share of a small host.
 MIN_PAGES = 5
 
@@ -21,21 +24,27 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def allowed_share(chars: Column, max_share: float = MAX_SHARE) -> Column:
+    """The share of a host's pages on which a line of so many characters may stand."""
+    return F.least(F.lit(max_share), LONG_SHARE * LONG_LINE / F.least(chars, F.lit(LONG_LINE)))
+
+
 def boilerplate_lines(pages: DataFrame, host: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host, the keys of its boilerplate lines: columns ``_host`` and ``_dropped``.
 
     Pages of one host with equal texts count as one page, so copies do not turn their own
-    content into boilerplate. A host has at most (lines on a page) / ``max_share`` such lines.
+    content into boilerplate. A host has at most (lines on a page) / ``LONG_SHARE`` such lines.
     """
     pages = pages.select(_host_key(host).alias("_host"), F.col(text).alias("_text")).where(F.col("_text").isNotNull())
     sources = pages.select("_host", F.xxhash64("_text").alias("_page"), F.split("_text", "\n").alias("_lines"))
     totals = sources.groupBy("_host", "_page").agg(F.lit(1).alias("_one")).groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
     full = F.filter("_lines", lambda line: F.trim(line) != "")
-    lines = sources.select("_host", "_page", F.explode(F.array_distinct(F.transform(full, _line_key))).alias("_line"))
-    counts = lines.distinct().groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_with")).where(F.col("_with") >= min_pages)
+    keyed = F.transform(full, lambda line: F.struct(_line_key(line).alias("_line"), F.least(F.char_length(F.trim(line)), F.lit(LONG_LINE)).alias("_chars")))
+    lines = sources.select("_host", "_page", F.inline(F.array_distinct(keyed)))
+    counts = lines.distinct().groupBy("_host", "_line", "_chars").agg(F.count(F.lit(1)).alias("_with")).where(F.col("_with") >= min_pages)
     return (
         counts.join(totals, "_host")
-        .where(F.col("_with") > max_share * F.col("_pages"))
+        .where(F.col("_with") > allowed_share(F.col("_chars"), max_share) * F.col("_pages"))
         .groupBy("_host")
         .agg(F.collect_list("_line").alias("_dropped"))
     )

@@ -140,6 +140,15 @@ def test_boilerplate_is_relative_to_its_site(spark):
         assert found[k].text == expected
 
 
+def test_long_lines_are_boilerplate_at_a_small_share_of_a_large_site(spark):
+    passage, notice = " ".join(PROSE * 3), "All rights reserved by the owners of this site."
+    pages = [f"page {k}" + f"\n{passage}" * (k % 40 == 0) + f"\n{notice}" * (k % 125 == 1) + "\nYes." * (k % 125 == 2) + "\nHome" * (k % 25 == 3) for k in range(1000)]
+    frame = spark.createDataFrame([(k, t, "large") for k, t in enumerate(pages)] + [(2000, passage, "small")], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame).collect()}
+    assert found.pop(2000) == passage
+    assert found == {k: f"page {k}" + "\nYes." * (k % 125 == 2) for k in range(1000)}
+
+
 def test_packing_fills_sequences_without_gaps_or_losses(spark, odd_rows):
     pieces = packing.stored(packing.token_pieces(texts(spark, odd_rows), os.environ["TOKENIZER_DIR"], capacity=256, keep_ids=True), "test-pieces")
     placed = packing.packed(pieces, 256)
