@@ -4,8 +4,10 @@ Every run of words as long as an item gets a 64-bit SimHash over its five-word s
 running sums, so each run costs the same however long it is. An index over three blocks of the
 fingerprint knows for every value of a block how many bits it lies from the nearest item. These
 three distances never add up to more than the distance of the whole, so the index finds every
-run within ``RADIUS`` bits of an item. What is found is then compared with the whole item by the exact
-weighted Jaccard similarity of shingles.
+run within ``RADIUS`` bits of an item. A changed word in the middle of an item lies in all its long runs and
+may move more bits than that, so items are also looked for by runs short enough that one of them is unchanged
+and has the very same fingerprint. What is found is then compared with the whole item by the exact weighted
+Jaccard similarity of shingles.
 """
 
 from __future__ import annotations
@@ -43,6 +45,18 @@ def run_lengths() -> list[int]:
     return [SHINGLE_WORDS, *lengths]
 
 
+def unchanged_words(words: int) -> int:
+    """The least number of words in a row that an item of ``words`` words shares with an equally long run that matches it.
+
+    At ``SIMILARITY`` 0.8 the run lacks at most a ninth of the item's shingles. Each place where it
+    departs from the item costs at least ``SHINGLE_WORDS - 1`` of them, so there are few such places.
+    """
+    shingles = words - SHINGLE_WORDS + 1
+    lacking = int(shingles * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9)
+    parts = lacking // (SHINGLE_WORDS - 1) + 1
+    return -(-(shingles - lacking) // parts) + SHINGLE_WORDS - 1
+
+
 def bit_sums(shingles: np.ndarray) -> np.ndarray:
     """Running counts, modulo 256, of the shingles that have each bit; a row more than there are shingles."""
     bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1)
@@ -72,14 +86,19 @@ class ItemIndex:
         self.ids, self.lengths = [i for i, _ in items], counts.tolist()
         self.shingles: list[Counter] = []
         runs: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        short: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         sizes = run_lengths()
         for item, own in enumerate(np.split(words, np.cumsum(counts)[:-1])):
             keys, _ = ngram_keys(own, np.array([len(own)]), SHINGLE_WORDS)
             self.shingles.append(Counter(keys.tolist()))
             if len(own) >= SHINGLE_WORDS:
-                size = max(s for s in sizes if s + stride(s) - 1 <= len(own))
-                runs[size] += [(int(f), item, at) for at, f in enumerate(fingerprints(bit_sums(keys), size))]
-        self.runs = {size: tuple(np.array(x, dtype=kind) for x, kind in zip(zip(*rows), (np.uint64, np.int64, np.int64))) for size, rows in runs.items()}
+                for into, held in ((runs, len(own)), (short, unchanged_words(len(own)))):
+                    size = max(s for s in sizes if s + stride(s) - 1 <= held)
+                    into[size] += [(int(f), item, at) for at, f in enumerate(fingerprints(bit_sums(keys), size))]
+        self.runs, self.short = (
+            {size: tuple(np.array(x, dtype=kind) for x, kind in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64))) for size, rows in found.items()}
+            for found in (runs, short)
+        )
         self.near = {size: [self._near(rows[0], k) for k in range(len(BLOCKS))] for size, rows in self.runs.items()}
 
     @staticmethod
@@ -106,24 +125,39 @@ class ItemIndex:
             found.append((part[at], run))
         return tuple(np.concatenate(x) for x in zip(*found))
 
+    def same(self, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, short run) pairs of equal fingerprints."""
+        known = self.short[size][0]
+        first = np.searchsorted(known, prints)
+        places = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == prints)
+        first = first[places]
+        many = np.searchsorted(known, prints[places], side="right") - first
+        return np.repeat(places, many), np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+
     def search(self, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """For every (row, item) that match: the best similarity, and the word at which that run starts."""
         row = np.repeat(np.arange(len(counts)), counts)
         first = np.cumsum(counts) - counts
         candidates: set[tuple[int, int, int]] = set()
-        overlap = max(self.runs, default=0) - 1
+        sizes = sorted({*self.runs, *self.short})
+        overlap = max(sizes, default=0) - 1
         for start in range(0, len(words), WORDS_AT_ONCE):
             part = words[start : start + WORDS_AT_ONCE + overlap]
             keys, _ = ngram_keys(part, np.array([len(part)]), SHINGLE_WORDS)
             if not len(keys):
                 break
             sums = bit_sums(keys)
-            for size, (_, items, offsets) in self.runs.items():
-                places, runs = self.close(size, fingerprints(sums[: WORDS_AT_ONCE + size], size, stride(size)))
-                places = places * stride(size) + start
-                whole = row[places] == row[places + size - 1]
-                places, runs = places[whole], runs[whole]
-                candidates.update(zip(row[places].tolist(), items[runs].tolist(), (places - first[row[places]] - offsets[runs]).tolist()))
+            for size in sizes:
+                prints = fingerprints(sums[: WORDS_AT_ONCE + size], size, stride(size))
+                for known, pairs in ((self.runs, self.close), (self.short, self.same)):
+                    if size not in known:
+                        continue
+                    _, items, offsets = known[size]
+                    places, runs = pairs(size, prints)
+                    places = places * stride(size) + start
+                    whole = row[places] == row[places + size - 1]
+                    places, runs = places[whole], runs[whole]
+                    candidates.update(zip(row[places].tolist(), items[runs].tolist(), (places - first[row[places]] - offsets[runs]).tolist()))
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for r, item, at in candidates:
             at = min(max(at, 0), max(0, int(counts[r]) - self.lengths[item]))
@@ -149,8 +183,8 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item it holds: id, ``item_id``, ``similarity`` and ``start_word``.
 
-    A pair is returned if some run of the document's words is at least ``SIMILARITY`` like the
-    item. Items of fewer than five words are not looked for, as they
+    A pair is returned if some run of the document's words, as long as the item, is at least
+    ``SIMILARITY`` like it. Items of fewer than five words are not looked for, as they
     occur by chance. The benchmark is taken in blocks of ``ITEMS_PER_PASS`` items, each with a
     pass over the documents. NULL texts hold nothing, and repeated ids are reported for each row.
     """

@@ -129,6 +129,20 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_items_with_words_changed_far_from_their_ends_are_found(spark):
+    rng = np.random.default_rng(5)
+    items = [[f"w{k}" for k in rng.integers(5000, size=n)] for n in (50, 50, 50, 53, 56, 59, 100, 180) for _ in range(10)]
+    rows = []
+    for k, item in enumerate(items):
+        changed, parts = list(item), 1 + (len(item) - 4) // 45
+        for part in range(1, parts):
+            changed[part * len(item) // parts] = "other"
+        rows.append((k, " ".join([*PROSE[: k % 7], *changed, *PROSE])))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(texts(spark, rows), benchmark).collect()}
+    assert found == {(k, k) for k in range(len(items))}
+
+
 def test_boilerplate_is_relative_to_its_site(spark):
     pages = [(f"page {k}\nHome | About\nown line {k}", "a") for k in range(20)] + [(f"text {k}", "b") for k in range(60)]
     pages += [("Home | About\nmain", "b"), (None, "a"), ("", None), ("copied content", "b"), *[("copied content", "b")] * 30]
