@@ -215,9 +215,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item."""
-    leaks = find_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti")
+    """``documents`` without those that hold a benchmark item.
+
+    Rows are told apart by id and text, since an id may be missing or stand on several documents.
+    """
+    row = F.struct(F.col("doc_id"), F.xxhash64("text"))
+    leaks = find_leaks(documents.select(row.alias("row"), "text"), benchmark, id_column="row").select(F.col("row").alias("leak")).distinct()
+    return documents.join(leaks, row.eqNullSafe(F.col("leak")), "left_anti")
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,14 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_only_rows_with_a_leak_go_where_ids_repeat_or_are_missing(spark):
+    item = "which planet in our own solar system has by far the largest number of known moons"
+    rows = [(None, item), (None, "a clean text"), (1, f"so {item}"), (1, "another clean text"), (1, None), (2, item), (None, None)]
+    benchmark = spark.createDataFrame([(10, item)], "item_id long, text string")
+    kept = [(r.doc_id, r.text) for r in decontamination.without_leaks(texts(spark, rows), benchmark).collect()]
+    assert sorted(kept, key=str) == sorted([(k, t) for k, t in rows if item not in (t or "")], key=str)
+
+
 def test_items_with_words_changed_far_from_their_ends_are_found(spark):
     rng = np.random.default_rng(5)
     items = [[f"w{k}" for k in rng.integers(5000, size=n)] for n in (50, 50, 50, 53, 56, 59, 100, 180) for _ in range(10)]
