@@ -10,6 +10,7 @@ for the second sort, so texts are shuffled once.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -28,6 +29,8 @@ ORDERS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 PLAIN, SUFFIX_FIRST = 10, 20
 #: Text bytes of one piece.
 PIECE_BYTES = 1 << 16
+#: Text bytes that one partition sorts.
+PARTITION_BYTES = 1 << 26
 #: Sorts before every piece of its document.
 HEAD = -1
 DIGESTS = "n long, form string, prefix_chars long, middle_chars long, output_sha256 string, restored_sha256 string"
@@ -160,11 +163,13 @@ def in_output_order(documents: DataFrame, id_column: str, text_column: str, seed
     """The pieces of all outputs: each document in one partition, and there in the order of its output."""
     rows = documents.select(id_column, F.col(f"`{text_column}`").cast("binary")).rdd
     pieces = rows.mapPartitionsWithIndex(lambda part, of: (piece for row in of for piece in output_pieces(row, part, seed)))
-    return pieces.repartitionAndSortWithinPartitions(_partitions(documents, rows), _by_document)
+    return pieces.repartitionAndSortWithinPartitions(_partitions(documents, text_column), _by_document)
 
 
-def _partitions(documents: DataFrame, rows: RDD) -> int:
-    return max(rows.getNumPartitions(), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _partitions(documents: DataFrame, text_column: str) -> int:
+    """Enough partitions to hold ``PARTITION_BYTES`` of text each, and to keep every core busy."""
+    size = documents.agg(F.sum(F.octet_length(F.col(f"`{text_column}`")))).first()[0] or 0
+    return max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(size / PARTITION_BYTES))
 
 
 def training_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", seed: int = 1) -> DataFrame:
