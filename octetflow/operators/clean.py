@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,23 +21,23 @@ POLL_TYPES = {
 }
 
 
-def typed_poll_column(name: str, raw: Column | None = None) -> Column:
-    """The typed form of one raw poll column under the cleaning rules."""
+def typed_poll_column(name: str, raw: Column | None = None, integer: Callable[[Column, str], Column] = strict_integer) -> Column:
+    """The typed form of one raw poll column under the cleaning rules; ``integer`` reads whole numbers."""
     raw = F.col(name) if raw is None else raw
     kind = POLL_TYPES.get(name)
     if kind is None:
         return raw
     if kind == "timestamp":
         return utc_timestamp(raw)
-    return strict_integer(raw, kind)
+    return integer(raw, kind)
 
 
-def type_polls(df: DataFrame) -> DataFrame:
+def type_polls(df: DataFrame, integer: Callable[[Column, str], Column] = strict_integer) -> DataFrame:
     """Type the nine poll columns in place; unparseable values become NULL, rows stay.
 
     Other columns (lineage, landing order) pass through unchanged.
     """
-    return df.withColumns({c: typed_poll_column(c) for c in POLL_TYPES})
+    return df.withColumns({c: typed_poll_column(c, integer=integer) for c in POLL_TYPES})
 
 
 def dedupe_first(df: DataFrame, key: str = "poll_id", order_by: Sequence[str | Column] = ("ingested_at", "row_hash")) -> DataFrame:

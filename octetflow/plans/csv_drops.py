@@ -1,8 +1,8 @@
 """CSV poll files that remote collectors deliver: landed as they are, or loaded typed and once.
 
 ``csv_drops`` holds one row per delivery, in order of ``drop_id``, with the file's name and
-whole text. Files are split into records and fields by built-in expressions, file by file,
-so one file has to fit in a task and any number of files spread over all of them.
+whole text. These are split into records and fields by built-in expressions, file by file. A folder of
+files is read in byte ranges instead, so its files may be of any size.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from octetflow.functions.parsing import null_tokens, whole_number
 from octetflow.operators import landing
 from octetflow.schemas import POLL_COLUMNS, STAGED_POLLS
 from octetflow.sources import tables
-from octetflow.sources.csv import csv_records, read_csv_texts
+from octetflow.sources.csv import csv_records
+from octetflow.sources.csv_ranges import csv_folder_records
 from octetflow.sources.staged import LoadResult
 from octetflow.sources.store import AppendTable, CheckFailed, TableStore, new_run_id, written_once
 
@@ -39,17 +40,14 @@ def latest_files(drops: DataFrame) -> DataFrame:
     return drops.groupBy("file_name").agg(F.max_by("content", "drop_id").alias("content"))
 
 
-def land_files(store: TableStore, files: DataFrame, name: str = "bronze_csv_polls") -> DataFrame:
-    """Land CSV files (``file_name``, ``content``) unchanged as a bronze table, replacing the one before.
+def land_records(store: TableStore, records: DataFrame, expected: int, name: str = "bronze_csv_polls") -> DataFrame:
+    """Land CSV records (``file_name``, ``fields``) unchanged as a bronze table, replacing the one before.
 
     Fields fill the poll columns by position; missing ones are NULL, and so are empty ones.
-    The landed rows must be as many as the files' data records.
+    As many rows as ``expected`` must land.
     """
     (at,) = landing.landing_times(1)
-    files = files.withColumn("_records", _data_records())
-    expected = files.agg(F.coalesce(F.sum(F.size("_records")), F.lit(0))).first()[0]
-    rows = files.select("file_name", F.explode("_records").alias("_fields"))
-    raw = rows.select("file_name", *[F.get("_fields", F.lit(i)).alias(c) for i, c in enumerate(POLL_COLUMNS)])
+    raw = records.select("file_name", *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(POLL_COLUMNS)])
     landed = landing.land(raw, F.col("file_name"), at, POLL_COLUMNS)
 
     def check(metrics, _written):
@@ -59,9 +57,17 @@ def land_files(store: TableStore, files: DataFrame, name: str = "bronze_csv_poll
     return store.publish_and_read(name, landed, metrics={"rows": F.count(F.lit(1))}, check=check)
 
 
+def land_files(store: TableStore, files: DataFrame, name: str = "bronze_csv_polls") -> DataFrame:
+    """Land whole CSV files (``file_name``, ``content``), each small enough for a task."""
+    files = files.withColumn("_records", _data_records())
+    expected = files.agg(F.coalesce(F.sum(F.size("_records")), F.lit(0))).first()[0]
+    return land_records(store, files.select("file_name", F.explode("_records").alias("fields")), expected, name)
+
+
 def land_csv_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
-    """Land every CSV file under ``folder``."""
-    return land_files(store, read_csv_texts(spark, folder))
+    """Land every CSV file under ``folder``, however large."""
+    records = csv_folder_records(spark, folder)
+    return land_records(store, records, records.count())
 
 
 def land_csv_files(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from octetflow.operators import reports
+from octetflow.operators import boots, reports
 from octetflow.operators.intervals import enrich, interval_rows, with_rates
 from octetflow.sources.store import written_once
 from octetflow.plans.inputs import INTERVAL_CHAIN_SQL, POLL_CHAIN_SQL, CLEAN_INTERFACES_SQL, POLL_DELTAS_SQL, Inputs, with_ctes
@@ -265,6 +265,31 @@ SELECT device_id, bucket_start, count(DISTINCT interface_id) AS interfaces
 FROM intervals WHERE reboot_flag GROUP BY device_id, bucket_start""")
 
 
+def device_boots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every boot of each device, from the uptimes of all its interfaces."""
+    return boots.device_boots(Inputs(spark, data_dir).clean_polls)
+
+
+DEVICE_BOOTS_SQL = with_ctes((*POLL_CHAIN_SQL, """
+told AS (
+  SELECT device_id, interface_id, poll_ts, poll_ts - to_seconds(sys_uptime_s) AS up_since
+  FROM clean_polls WHERE poll_ts IS NOT NULL AND sys_uptime_s BETWEEN 0 AND 42949672
+), gaps AS (
+  SELECT *, up_since - lag(up_since) OVER (PARTITION BY device_id ORDER BY up_since) <= INTERVAL 60 SECOND AS goes_on FROM told
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY device_id ORDER BY up_since RANGE UNBOUNDED PRECEDING) AS nr FROM gaps
+), starts AS (
+  SELECT device_id, nr, min(up_since) AS start FROM numbered GROUP BY device_id, nr
+), followed AS (
+  SELECT *, abs(epoch(start) - epoch(lag(start) OVER (PARTITION BY device_id ORDER BY nr)) - 42949673) <= 60 AS rolled FROM starts
+), boots AS (
+  SELECT *, count(*) FILTER (WHERE rolled IS NOT TRUE) OVER (PARTITION BY device_id ORDER BY nr) AS boot FROM followed
+)"""), """
+SELECT device_id, min(up_since) AS boot_ts, min(poll_ts) AS first_poll_ts, max(poll_ts) AS last_poll_ts,
+       count(*) AS polls, count(DISTINCT interface_id) AS interfaces
+FROM numbered JOIN boots USING (device_id, nr) GROUP BY device_id, boot""")
+
+
 def implausible_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals above rated capacity, or with deltas outside one 32-bit interval."""
     return reports.implausible_intervals(Inputs(spark, data_dir).intervals)
