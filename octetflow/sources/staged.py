@@ -11,11 +11,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from octetflow.schemas import POLL_COLUMNS, STAGED_POLLS
-from octetflow.sources.csv import WAREHOUSE_NULLS, warehouse_value
+from octetflow.sources.csv import CSV_OPTIONS, WAREHOUSE_NULLS, record_fields, strictly, warehouse_value
 from octetflow.sources.store import AppendTable, CheckFailed
 from octetflow.functions.parsing import null_tokens
 
@@ -46,13 +47,12 @@ def typed_stage(stage: DataFrame) -> DataFrame:
     return stage.select(*cols, failed.alias("_failed"))
 
 
-def load_new_staged(stage: DataFrame, target: AppendTable, one_copy_per_name: bool = True) -> LoadResult:
+def load_new_staged(stage: DataFrame, target: AppendTable) -> LoadResult:
     """Append the files of ``stage`` that ``target`` has not loaded; return what was loaded.
 
-    With ``one_copy_per_name`` a file name that occurs more than once in ``stage`` (a
-    file staged twice) contributes one copy of its rows.
+    A file name that occurs more than once in ``stage`` (a file staged twice) contributes one copy of its rows.
     """
-    pending = staged_files(stage) if one_copy_per_name else stage.select("stage_file", *POLL_COLUMNS)
+    pending = staged_files(stage)
     loaded = target.read()
     if loaded is not None:
         pending = pending.join(loaded.select("stage_file").distinct(), "stage_file", "left_anti")
@@ -85,29 +85,32 @@ def loaded_polls(target: AppendTable) -> DataFrame:
     return df.select(*POLL_COLUMNS)
 
 
-def read_stage_folder(spark, folder: str) -> DataFrame:
-    """Staged CSV files under ``folder`` as text rows, ``stage_file`` being each file's path.
+def load_new_files(spark: SparkSession, folder: str, table: str, checkpoint: str) -> int:
+    """Load every CSV file under ``folder`` that no earlier call loaded into the Parquet table at ``table``; returns the rows added.
 
-    The header line is skipped and fields are taken by position; quoted fields may
-    hold separators, quotes and line breaks.
+    Spark's file stream source finds the new files, and its checkpoint is the only load history: a file is known by its
+    path, so one that is rewritten is not loaded again. The files of a call are loaded together or, if
+    a value does not convert or a record has too many or too few fields, not at all: the call then fails, and the next one tries them again.
     """
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    from octetflow.sources.csv import CSV_OPTIONS
-
-    text_schema = StructType([StructField(c, StringType()) for c in POLL_COLUMNS])
-    rows = (
-        spark.read.schema(text_schema)
-        .options(**CSV_OPTIONS, multiLine="true", enforceSchema="true", recursiveFileLookup="true")
+    text_schema = StructType([StructField(c, StringType()) for c in (*POLL_COLUMNS, "_more", "_broken")])
+    files = (
+        spark.readStream.schema(text_schema)
+        .options(**CSV_OPTIONS, multiLine="true", enforceSchema="true", recursiveFileLookup="true", columnNameOfCorruptRecord="_broken")
         .csv(folder)
     )
-    return rows.select(F.col("_metadata.file_path").alias("stage_file"), *POLL_COLUMNS)
-
-
-def load_new_files(spark, folder: str, target: AppendTable) -> LoadResult:
-    """Append every staged CSV file under ``folder`` that ``target`` has not loaded.
-
-    A file's identity is its path: a rewritten file at a loaded path is not loaded
-    again, and a copy at a new path is. Rows repeated inside one file stay repeated.
-    """
-    return load_new_staged(read_stage_folder(spark, folder), target, one_copy_per_name=False)
+    # Spark reports a record as broken unless it fills the schema; a poll record must miss the last column alone.
+    fields = F.size(record_fields(F.col("_broken")))
+    path = F.col("_metadata.file_path")
+    whole = F.when(fields == len(POLL_COLUMNS), path).otherwise(F.raise_error(F.concat(path, F.lit(": a record has "), fields.cast("string"), F.lit(" fields"))))
+    query = (
+        files.select(whole.alias("stage_file"), *[strictly(F.col(f.name), f) for f in STAGED_POLLS.fields])
+        .writeStream.format("parquet")
+        .option("path", table)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    rows = sum(progress["numInputRows"] for progress in query.recentProgress)
+    log.info("loaded %s new row(s) into %s", rows, table)
+    return rows

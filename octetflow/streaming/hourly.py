@@ -1,128 +1,171 @@
 """Hourly traffic per interface from the poll stream, with an event-time lateness allowance.
 
-Polls are typed and deduplicated by poll_id within the watermark. Each interface's
-polls are gathered into hour windows that look ahead past the hour, so the poll that
-closes the hour's last interval is in the same window. When the watermark passes a
-window's end, Spark emits it once and drops its state; polls that arrive after that
-are dropped as too late. Deltas inside the window follow the interval rules (reboot
-gives NULL, a wrap adds 2^32 once) and are summed by the hour of the interval's start.
-Hours that no later poll has closed yet can be read as provisional rows from the landed polls.
+Spark keeps a small state for each interface: the last poll whose turn has come, the hour that is being
+summed, and the polls that still wait for the watermark, since an earlier one may yet arrive. When the watermark passes
+a waiting poll, it closes the interval from the poll before it, however long ago that was. A poll in a later hour
+ends the hour, which is then reported once. A poll that arrives after its turn is dropped as too late.
+Hours that no later poll has ended yet can be read as provisional rows from the landed polls.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
-from octetflow.functions.counters import POLL_SECONDS, corrected_delta
+from octetflow.functions.counters import COUNTER_MODULUS, POLL_SECONDS
+from octetflow.functions.parsing import utc_hour
 from octetflow.operators.clean import type_polls
+from octetflow.operators.intervals import interval_rows
 from octetflow.schemas import POLL_COLUMNS, SERIES_KEYS
 from octetflow.sources import tables
 from octetflow.sources.store import TableStore, new_run_id
 from octetflow.streaming.sources import poll_stream
 
 KEYS = list(SERIES_KEYS)
-
-
-def hourly_from_windows(windows: DataFrame) -> DataFrame:
-    """Per (interface, hour window) of gathered polls, the hour's interval totals."""
-    ordered = F.array_sort(F.col("polls"))
-    positions = F.when(F.size(ordered) >= 2, F.sequence(F.lit(2), F.size(ordered))).otherwise(
-        F.array().cast("array<int>")
-    )
-    pairs = F.transform(
-        positions,
-        lambda i: F.struct(F.element_at(ordered, i - 1).alias("p"), F.element_at(ordered, i).alias("c")),
-    )
-    start = F.col("window.start")
-    in_hour = F.filter(
-        pairs,
-        lambda x: x["c"].isNotNull()
-        & (x["p"]["poll_ts"] >= start)
-        & (x["p"]["poll_ts"] < start + F.expr("INTERVAL 1 HOUR")),
-    )
-
-    def delta(x: Column, field: str) -> Column:
-        reboot = (x["c"]["sys_uptime_s"] - x["p"]["sys_uptime_s"]) < 0
-        return corrected_delta(x["c"][field] - x["p"][field], reboot)
-
-    deltas = F.transform(in_hour, lambda x: F.struct(delta(x, "in_octets").alias("i"), delta(x, "out_octets").alias("o")))
-
-    def total(field: str) -> Column:
-        present = F.filter(deltas, lambda d: d[field].isNotNull())
-        return F.when(F.size(present) > 0, F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, d: acc + d[field]))
-
-    peak = F.array_max(F.transform(deltas, lambda d: d["i"] * 8 / F.lit(float(POLL_SECONDS)) / 1e6))
-    return windows.select(
-        *KEYS,
-        start.alias("hour"),
-        F.size(in_hour).cast("bigint").alias("intervals"),
-        total("i").alias("in_octets"),
-        total("o").alias("out_octets"),
-        peak.alias("max_in_mbps"),
-    ).where(F.col("intervals") > 0)
-
-
-def _hours(polls: DataFrame, lookahead_minutes: int) -> DataFrame:
-    """Hourly traffic of typed polls that hold each poll_id once."""
-    reading = F.struct("poll_ts", "poll_id", "in_octets", "out_octets", "sys_uptime_s")
-    window = F.window("poll_ts", f"{60 + lookahead_minutes} minutes", "60 minutes")
-    return hourly_from_windows(polls.groupBy(*KEYS, window).agg(F.collect_list(reading).alias("polls")))
+HOUR = 3_600_000_000
+READING = ("at", "poll_id", "in_octets", "out_octets", "sys_uptime_s")
+READING_TYPE = "at long, poll_id string, in_octets long, out_octets long, sys_uptime_s long"
+TOTALS = "intervals long, in_octets long, out_octets long, max_in_mbps double"
+HOURLY = f"device_id string, interface_id string, hour timestamp, {TOTALS}"
+HourlyRow = Row("device_id", "interface_id", "hour", "intervals", "in_octets", "out_octets", "max_in_mbps")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def octets_between(before: int | None, after: int | None, rebooted: bool) -> int | None:
+    """Bytes between two readings of a counter, which may have wrapped once; unknown after a reboot."""
+    if rebooted or before is None or after is None:
+        return None
+    return after - before + (COUNTER_MODULUS if after < before else 0)
+
+
+def _sum(total: int | None, more: int | None) -> int | None:
+    return total if more is None else (total or 0) + more
+
+
+def _order(reading: tuple) -> tuple:
+    """Readings by time, then by id and values, NULL first."""
+    return tuple((value is not None, value) for value in reading)
+
+
+class HourlyTotals(StatefulProcessor):
+    """Sums one interface's intervals by the hour in which they start."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", READING_TYPE)
+        self.last = handle.getValueState("last", READING_TYPE)
+        self.hour = handle.getValueState("hour", f"hour long, {TOTALS}")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        last = tuple(self.last.get()) if self.last.exists() else None
+        before = [tuple(reading) for reading in self.waiting.get()] if self.waiting.exists() else []
+        # A repeated poll keeps its first reading, the earliest one of a batch. One without an id is known by its reading.
+        polls = {reading[1] or reading: reading for reading in before}
+        for reading in sorted((tuple(row[c] for c in READING) for row in rows), key=_order):
+            if last is None or reading[0] > last[0]:
+                polls.setdefault(reading[1] or reading, reading)
+        if len(polls) > len(before):
+            self._wait(list(polls.values()))
+        return iter(())
+
+    def _wait(self, polls: list[tuple]) -> None:
+        self.waiting.put(polls)
+        self.handle.registerTimer(min(reading[0] for reading in polls) // 1000 + 1)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        waiting = sorted((tuple(reading) for reading in self.waiting.get()), key=_order) if self.waiting.exists() else []
+        ready = [reading for reading in waiting if reading[0] <= passed]
+        if not ready:
+            return
+        last = tuple(self.last.get()) if self.last.exists() else None
+        hour = tuple(self.hour.get()) if self.hour.exists() else None
+        for reading in ready:
+            if last is not None:
+                rebooted = None not in (last[4], reading[4]) and reading[4] < last[4]
+                received, sent = (octets_between(last[k], reading[k], rebooted) for k in (2, 3))
+                rate = None if received is None else received * 8 / POLL_SECONDS / 1e6
+                count, total_in, total_out, peak = hour[1:] if hour else (0, None, None, None)
+                peak = rate if peak is None else peak if rate is None else max(peak, rate)
+                hour = (last[0] // HOUR * HOUR, count + 1, _sum(total_in, received), _sum(total_out, sent), peak)
+                if reading[0] // HOUR * HOUR > hour[0]:
+                    yield HourlyRow(*key, datetime.fromtimestamp(hour[0] // 1_000_000, timezone.utc), *hour[1:])
+                    hour = None
+            last = reading
+        self.last.update(last)
+        if hour:
+            self.hour.update(hour)
+        else:
+            self.hour.clear()
+        if len(ready) < len(waiting):
+            self._wait(waiting[len(ready) :])
+        else:
+            self.waiting.clear()
+
+    def close(self) -> None:
+        pass
 
 
 def _timed(polls: DataFrame) -> DataFrame:
     return type_polls(polls.select(*POLL_COLUMNS)).where(F.col("poll_ts").isNotNull())
 
 
-def hourly_stream(polls: DataFrame, lateness: str = "30 minutes", lookahead_minutes: int = 60) -> DataFrame:
-    """Streaming hourly traffic from a raw poll stream; rows appear as hours close."""
-    once = _timed(polls).withWatermark("poll_ts", lateness).dropDuplicatesWithinWatermark(["poll_id"])
-    return _hours(once, lookahead_minutes)
+def hourly_stream(polls: DataFrame, lateness: str = "30 minutes") -> DataFrame:
+    """Streaming hourly traffic from a raw poll stream; a row appears when its hour has ended."""
+    timed = _timed(polls).withWatermark("poll_ts", lateness).withColumn("at", F.unix_micros("poll_ts"))
+    return timed.select(*KEYS, "poll_ts", *READING).groupBy(*KEYS).transformWithState(HourlyTotals(), HOURLY, "append", "eventTime")
 
 
-def open_hours(polls: DataFrame, closed: DataFrame, lookahead_minutes: int = 60) -> DataFrame:
-    """Traffic so far of the hours after the last one in ``closed``, from the raw polls landed up to now."""
-    last = closed.agg(F.max("hour")).first()[0]
-    timed = _timed(polls)
-    if last is not None:
-        timed = timed.where(F.col("poll_ts") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    hours = _hours(timed.dropDuplicates(["poll_id"]), lookahead_minutes)
-    return hours if last is None else hours.where(F.col("hour") > F.lit(last))
+def open_hours(polls: DataFrame, closed: DataFrame) -> DataFrame:
+    """Traffic so far of the hours that each interface has yet to end, from the raw polls landed up to now."""
+    ended = closed.groupBy(*KEYS).agg(F.max("hour").alias("_ended"))
+    timed = _timed(polls).dropDuplicates(["poll_id"]).join(ended, KEYS, "left")
+    later = timed.where(F.col("_ended").isNull() | (F.col("poll_ts") >= F.col("_ended") + F.expr("INTERVAL 1 HOUR")))
+    intervals = interval_rows(later.drop("_ended")).withColumn("hour", utc_hour("bucket_start"))
+    return intervals.groupBy(*KEYS, "hour").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.sum("in_octets_delta").alias("in_octets"),
+        F.sum("out_octets_delta").alias("out_octets"),
+        (F.max("in_octets_delta") * 8 / F.lit(float(POLL_SECONDS)) / 1e6).alias("max_in_mbps"),
+    )
 
 
-def run_hourly_stream(
-    spark: SparkSession,
-    sources: list[str],
-    table: str,
-    checkpoint: str,
-    lateness: str = "30 minutes",
-    lookahead_minutes: int = 60,
-) -> None:
+def run_hourly_stream(spark: SparkSession, sources: list[str], table: str, checkpoint: str, lateness: str = "30 minutes") -> None:
     """Process what the poll sources hold now into the hourly Parquet table, then stop.
 
-    The file sink and the checkpoint together make each closed hour appear exactly
-    once across stops and restarts.
+    The file sink and the checkpoint together make each hour appear exactly once across stops and restarts.
     """
     streams = [poll_stream(spark, path) for path in sources]
     both = streams[0]
     for other in streams[1:]:
         both = both.unionByName(other)
-    query = (
-        hourly_stream(both, lateness, lookahead_minutes)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    before = spark.conf.get(STATE_STORE)
+    # Keyed state with timers needs this store; the setting is read when a stream starts.
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            hourly_stream(both, lateness)
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", table)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run the hourly stream over both poll landings into a Parquet sink, with one restart.
 
-    ``provisional`` marks the latest hours, which the stream has yet to close.
+    ``provisional`` marks each interface's latest hours, which no later poll has ended yet.
     """
     store = store or TableStore.for_inputs(spark, data_dir)
     run = store.folder("streams", "hourly", new_run_id())

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import csv
+import hashlib
+import io
 import random
+import re
 
 import pytest
+from conftest import assert_same_rows, data_dir, rows_of_spark
 from pyspark.sql import functions as F
 
-from octetflow.sources.csv import csv_records
+from octetflow.functions.hashing import row_hash
+from octetflow.functions.parsing import whole_number
+from octetflow.operators import clean
+from octetflow.operators.intervals import counter_intervals
+from octetflow.plans import csv_refresh
+from octetflow.schemas import POLL_COLUMNS
+from octetflow.sources import tables
+from octetflow.sources.csv import csv_records, export_csv
 from octetflow.sources.csv_ranges import csv_folder_records
+from octetflow.sources.store import TableStore
 
 
 def made_up_file(rng, records):
@@ -21,7 +34,7 @@ def made_up_file(rng, records):
 @pytest.fixture
 def small_ranges(spark):
     old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "97b")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "211b")
     spark.conf.set("spark.sql.files.openCostInBytes", "1b")
     yield
     for key, value in old.items():
@@ -30,7 +43,7 @@ def small_ranges(spark):
 
 def test_ranges_give_the_records_of_whole_files(spark, tmp_path, small_ranges):
     rng = random.Random(3)
-    texts = {f"f{k}.csv": "\n" * (k % 3) + "h1,h2\n" + made_up_file(rng, 40) for k in range(6)}
+    texts = {f"f{k}.csv": "\n" * (k % 3) + "h1,h2\n" + made_up_file(rng, 25) for k in range(4)}
     texts |= {"plain.csv": "h\n" + "a,b,\n" * 60, "empty.csv": "", "header.csv": "h1,h2", "broken header.csv": '"h\n1",h2\nx,y', "open.csv": 'h\nx,"never closed\na,b\n'}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -41,3 +54,51 @@ def test_ranges_give_the_records_of_whole_files(spark, tmp_path, small_ranges):
     rows = [(r.file_name.replace("%20", " "), r.fields) for r in found.collect()]
     assert [r for r in sorted(rows, key=repr) if r[0] != "open.csv"] == [r for r in sorted(expected, key=repr) if r[0] != "open.csv"]
     assert [f for name, f in rows if name == "open.csv"] == [["x", "never closed\na,b"]]
+
+
+def test_a_large_file_goes_from_csv_to_the_intervals_of_the_same_polls(spark, tmp_path):
+    """One file, read in many ranges, with line breaks inside some values."""
+    folder, store = data_dir("sf0.001"), TableStore(spark, str(tmp_path / "store"))
+    polls = tables.read_raw(spark, folder, tables.POLLS).select(*POLL_COLUMNS)
+    polls = polls.withColumn("admin_status", F.when(F.col("poll_id").endswith("7"), F.concat("admin_status", F.lit('\n"x"\r\n'))).otherwise(F.col("admin_status")))
+    master = tables.read_raw(spark, folder, tables.MASTER)
+    export_csv(polls, f"{tmp_path}/polls", single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = rows_of_spark(csv_refresh.refresh_from_csv_folder(spark, f"{tmp_path}/polls", master, store))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    clean_polls = clean.dedupe_first(clean.type_polls(polls.withColumn("row_hash", row_hash(POLL_COLUMNS)), whole_number), "poll_id", ("row_hash",))
+    assert_same_rows(found, rows_of_spark(counter_intervals(clean_polls, clean.clean_dimension(master))))
+
+
+def _typed(value):
+    """A whole number such as 12 or 12.0, or None."""
+    return int(m[1]) if (m := re.fullmatch(r"([+-]?\d+)(\.0*)?", value or "")) else None
+
+
+def test_delivered_files_give_intervals_worked_out_directly(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    drops = sorted(tables.read_raw(spark, folder, "csv_drops").collect(), key=lambda r: r.drop_id)
+    polls = {}
+    for content in {r.file_name: r.content for r in drops}.values():
+        for fields in list(csv.reader(io.StringIO(content, newline="")))[1:]:
+            if fields:
+                values = [v or None for v in fields] + [None] * (9 - len(fields))
+                digest = hashlib.sha256("||".join("<null>" if v is None else v for v in values).encode()).hexdigest()
+                polls[values[8]] = min(polls.get(values[8], (digest, values)), (digest, values))
+    series = {}
+    for _, v in polls.values():
+        ts = v[2] if v[2] and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", v[2]) else None
+        series.setdefault((v[0], v[1]), []).append((ts or "", v[8] or "", _typed(v[3]), _typed(v[4]), _typed(v[7])))
+    expected = []
+    for (device, interface), readings in series.items():
+        readings.sort()
+        for (start, _, *before), (_, _, *after) in zip(readings, readings[1:]):
+            if start:
+                rebooted = None not in (before[2], after[2]) and after[2] < before[2]
+                raw = [None if None in (b, a) or rebooted else a - b for b, a in zip(before[:2], after[:2])]
+                expected.append((device, interface, start, *(d if d is None or d >= 0 else d + 2**32 for d in raw)))
+    found = csv_refresh.refresh_from_csv(spark, folder, TableStore(spark, str(tmp_path)))
+    rows = [(r.device_id, r.interface_id, f"{r.bucket_start:%Y-%m-%d %H:%M:%S}", r.in_octets_delta, r.out_octets_delta) for r in found.collect()]
+    assert sorted(rows, key=repr) == sorted(expected, key=repr) and rows

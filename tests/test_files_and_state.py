@@ -153,23 +153,46 @@ def test_staged_load_rerun_is_noop_on_real_stage(spark):
     assert load_new_staged(stage, target).files == 0
 
 
-def test_load_new_files_takes_each_csv_file_once(spark):
-    folder = _scratch()
-    header = "device_id,interface_id,poll_ts,in_octets,out_octets,if_speed_mbps,admin_status,sys_uptime_s,poll_id\n"
+STAGE_HEADER = "device_id,interface_id,poll_ts,in_octets,out_octets,if_speed_mbps,admin_status,sys_uptime_s,poll_id\n"
+
+
+def test_load_new_files_takes_each_csv_file_once(spark, tmp_path):
+    folder = tmp_path / "stage"
+    folder.mkdir()
+
+    def load():
+        return load_new_files(spark, str(folder), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+
     # Made-up staged files as an exporter writes them.
-    with open(os.path.join(folder, "polls_a.csv"), "w") as f:
-        f.write(header + 'd,"i,1",2026-03-01 00:00:00,1.0,2,10,up,5.0,1\nd,"i,1",2026-03-01 00:05:00,3,4,10,NULL,,2\n')
-    target = AppendTable(spark, _scratch())
-    first = load_new_files(spark, folder, target)
-    assert (first.files, first.rows) == (1, 2)
-    with open(os.path.join(folder, "polls_b.csv"), "w") as f:
-        f.write(header + "d,x,2026-03-01 00:10:00,5,6,10,up,7,3\n")
-    second = load_new_files(spark, folder, target)
-    assert (second.files, second.rows) == (1, 1)
-    assert load_new_files(spark, folder, target).files == 0
-    rows = {r.poll_id: r for r in loaded_polls(target).collect()}
+    (folder / "polls_a.csv").write_text(STAGE_HEADER + 'd,"i,1",2026-03-01 00:00:00,1.0,2,10,up,5.0,1\nd,"i\n1",2026-03-01 00:05:00,3,4,10,NULL,,2\n')
+    assert load() == 2
+    (folder / "polls_b.csv").write_text(STAGE_HEADER + "d,x,2026-03-01 00:10:00,5,6,10,up,7,3\n")
+    assert (load(), load()) == (1, 0)
+    rows = {r.poll_id: r for r in spark.read.parquet(f"{tmp_path}/table").collect()}
     assert rows["1"].interface_id == "i,1" and rows["1"].in_octets == 1 and rows["1"].sys_uptime_s == 5
-    assert rows["2"].admin_status is None and rows["2"].sys_uptime_s is None
+    assert rows["2"].interface_id == "i\n1" and rows["2"].admin_status is None and rows["2"].sys_uptime_s is None
+    assert rows["3"].stage_file.endswith("polls_b.csv")
+
+
+@pytest.mark.parametrize("line", ["d,x,2026-03-01 00:10:00,5.5,6,10,up,7,3", "d,x,2026-03-01 00:10:00,5,6,10,up,7,3,more", "d,x"])
+def test_a_bad_file_fails_the_load_and_is_tried_again_once_mended(spark, tmp_path, line):
+    folder = tmp_path / "stage"
+    folder.mkdir()
+    arguments = spark, str(folder), f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    good = "d,y,2026-03-01 00:10:00,5,6,10,up,7,4\n"
+    (folder / "polls_a.csv").write_text(STAGE_HEADER + good)
+    (folder / "polls_b.csv").write_text(STAGE_HEADER + good + line + "\n")
+    with pytest.raises(Exception, match="cannot convert 5.5|a record has"):
+        load_new_files(*arguments)
+    (folder / "polls_b.csv").write_text(STAGE_HEADER + good)
+    assert load_new_files(*arguments) == 2
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 2
+
+
+def test_a_typed_read_refuses_values_that_do_not_convert(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(STAGE_HEADER + "d,x,2026-03-01 00:10:00,many,6,10,up,7,3\n")
+    with pytest.raises(Exception, match="in_octets: cannot convert many"):
+        read_typed_csv(spark, str(tmp_path), CLEAN_POLLS).collect()
 
 
 def test_counters_rebuilt_from_increments_give_them_back(spark):

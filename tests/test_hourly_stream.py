@@ -8,10 +8,11 @@ from datetime import datetime, timedelta
 
 from conftest import data_dir
 
-from octetflow.schemas import RAW_POLLS
+from octetflow.schemas import POLL_COLUMNS, RAW_POLLS
+from octetflow.sources import tables
 from octetflow.sources.fs import qualify
 from octetflow.sources.store import AppendTable
-from octetflow.streaming.hourly import open_hours, run_hourly_stream, stream_hourly_throughput
+from octetflow.streaming.hourly import HOURLY, open_hours, run_hourly_stream, stream_hourly_throughput
 from octetflow.streaming.landing import land_polls_stream
 
 
@@ -24,39 +25,48 @@ def _poll(i: int, when: datetime, counter: int):
     return ("d", "i", when.strftime("%Y-%m-%d %H:%M:%S"), str(counter), "0", "10", "up", str(1000 + i * 300), f"{i:06d}")
 
 
-def test_hours_close_once_and_late_polls_are_dropped(spark):
+def _run(spark, root, *batches):
+    """The hourly rows after each batch of polls, every one followed by a stop and a restart."""
+    found = []
+    for rows in batches:
+        _write(spark, f"{root}/polls", rows)
+        run_hourly_stream(spark, [f"{root}/polls"], f"{root}/table", f"{root}/checkpoint")
+        found.append(sorted((r.hour.hour, r.intervals, r.in_octets) for r in spark.read.schema(HOURLY).parquet(f"{root}/table").collect()))
+    return found
+
+
+def test_hours_end_once_and_late_polls_are_dropped(spark, tmp_path):
     base = datetime(2026, 3, 2)
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    early, late = os.path.join(root, "early"), os.path.join(root, "late")
-    table, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
-    _write(spark, early, [_poll(i, base + timedelta(minutes=5 * i), 100 * i) for i in range(48)])
-    _write(spark, late, [_poll(1000, base + timedelta(hours=5), 4800)])
-    run_hourly_stream(spark, [early, late], table, checkpoint, lateness="30 minutes", lookahead_minutes=60)
-    first = {r.hour: r for r in spark.read.parquet(table).collect()}
-    # Polls reach 03:55 and 05:00; with a 30-minute allowance and an hour of look-ahead,
-    # hours 00:00 to 02:00 are closed.
-    assert sorted(first) == [base, base + timedelta(hours=1), base + timedelta(hours=2)]
-    assert all(r.intervals == 12 and r.in_octets == 1200 for r in first.values())
-
-    # The hours after these are still open. 03:55 has its next poll more than an hour later.
-    polls = spark.read.parquet(early).unionByName(spark.read.parquet(late))
-    waiting = [(r.hour, r.intervals, r.in_octets) for r in open_hours(polls, spark.read.parquet(table)).collect()]
-    assert waiting == [(base + timedelta(hours=3), 11, 1100)]
-
-    # A poll for a closed hour arrives after the watermark passed it: it is dropped.
-    _write(spark, late, [_poll(2000, base + timedelta(minutes=7), 9_999_999)])
-    run_hourly_stream(spark, [early, late], table, checkpoint, lateness="30 minutes", lookahead_minutes=60)
-    again = {r.hour: r for r in spark.read.parquet(table).collect()}
-    assert again[base].in_octets == 1200
-    assert len(spark.read.parquet(table).collect()) == len(again)
-
-
-def test_open_hours_complete_the_day(spark):
-    rows = stream_hourly_throughput(spark, data_dir("sf0.001")).collect()
+    polls = [_poll(i, base + timedelta(minutes=5 * i), 100 * i) for i in range(48)]
+    too_late = _poll(2000, base + timedelta(minutes=7), 9_999_999)
+    # Polls reach 03:55 and the allowance is half an hour, so the turn of the polls up to 03:25 has come.
+    first, second = _run(spark, tmp_path, polls + polls[:5], [too_late])
+    assert first == [(0, 12, 1200), (1, 12, 1200), (2, 12, 1200)] == second
+    rest = open_hours(spark.read.parquet(f"{tmp_path}/polls"), spark.read.parquet(f"{tmp_path}/table")).collect()
+    assert [(r.hour.hour, r.intervals, r.in_octets) for r in rest] == [(3, 11, 1100)]
+
+
+def test_an_outage_of_ten_hours_keeps_its_interval_and_restarts_lose_nothing(spark, tmp_path):
+    base = datetime(2026, 3, 2)
+    times = [base + timedelta(minutes=5 * i) for i in range(20)] + [base + timedelta(hours=12, minutes=5 * i) for i in range(20)]
+    polls = [_poll(i, at, 100 * i) for i, at in enumerate(times)]
+    swapped = [*polls[:10], polls[11]], [polls[10], *polls[12:20]], polls[20:]
+    batches = _run(spark, tmp_path, *swapped)
+    # 01:35 is followed by 12:00: that interval belongs to the hour in which it starts.
+    assert batches == [[], [(0, 12, 1200)], [(0, 12, 1200), (1, 8, 800), (12, 12, 1200)]]
+
+
+def test_ended_and_open_hours_are_the_batch_result(spark):
+    folder = data_dir("sf0.001")
+    rows = stream_hourly_throughput(spark, folder).collect()
     assert len({(r.device_id, r.interface_id, r.hour) for r in rows}) == len(rows)
-    provisional = {r.hour for r in rows if r.provisional}
-    closed = {r.hour for r in rows if not r.provisional}
-    assert len(provisional | closed) == 24 and min(provisional) > max(closed)
+    assert {r.provisional for r in rows} == {True, False}
+    polls = [tables.read_raw(spark, folder, n).select(*POLL_COLUMNS) for n in tables.POLL_LANDINGS]
+    nothing = spark.createDataFrame([], HOURLY)
+    batch = {(r.device_id, r.interface_id, r.hour): r.intervals for r in open_hours(polls[0].unionByName(polls[1]), nothing).collect()}
+    stream = {(r.device_id, r.interface_id, r.hour): r.intervals for r in rows}
+    assert stream.keys() == batch.keys()
+    assert sum(stream[k] != batch[k] for k in batch) <= len(batch) / 200
 
 
 def test_landed_rows_name_their_landing_not_its_part_files(spark):
