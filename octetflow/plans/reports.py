@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from octetflow.operators import boots, reports
+from octetflow.functions.parsing import seconds_between
+from octetflow.operators import boots, reports, wraps
 from octetflow.operators.intervals import enrich, interval_rows, with_rates
 from octetflow.sources.store import written_once
 from octetflow.plans.inputs import INTERVAL_CHAIN_SQL, POLL_CHAIN_SQL, CLEAN_INTERFACES_SQL, POLL_DELTAS_SQL, Inputs, with_ctes
@@ -356,6 +357,14 @@ WHERE m.rated_mbps >= 115
 GROUP BY m.device_id, m.interface_id, m.rated_mbps""")
 
 
+def multi_wrap_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True traffic of links that may wrap more than once a poll, with the confidence of each interval."""
+    inputs = Inputs(spark, data_dir)
+    rows = enrich(inputs.traffic, inputs.clean_interfaces).withColumn("seconds", seconds_between("poll_ts", "prev_poll_ts"))
+    rows = written_once(rows.select("device_id", "interface_id", "rated_mbps", "bucket_start", "seconds", "in_octets_delta", "out_octets_delta"), "timed-intervals")
+    return wraps.restore_wraps(rows, wraps.usual_change_of(rows))
+
+
 def approx_p95_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 95th-percentile inbound rate and utilisation per interface."""
     return reports.p95_inbound(Inputs(spark, data_dir).intervals)
