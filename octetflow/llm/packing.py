@@ -13,7 +13,7 @@ import json
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,12 +29,16 @@ END_OF_TEXT = 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Longer texts go through the ``tokenizers`` library: the quick encoder fails on a run of a million blanks.
+LONG_TEXT = 1 << 17
+
+
 @lru_cache(maxsize=2)
-def encoder(vocabulary: str):
-    """The byte-level encoder of a ``tokenizers`` JSON text.
+def encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function that gives a text's ids as the ``tokenizers`` library does, for a byte-level JSON vocabulary.
 
-    In these vocabularies an id is the rank of its merge, so the ranks alone give the same ids
-    as the ``tokenizers`` library, several times faster.
+    In these vocabularies an id is the rank of its merge, so the ranks alone give the same ids, several times
+    faster. Very long texts, and those that spell an added token, are left to the library itself.
     """
     import tiktoken
 
@@ -42,9 +46,23 @@ def encoder(vocabulary: str):
     byte_of = {chr(b): b for b in printable}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
     model = json.loads(vocabulary)
-    special = {t["content"] for t in model["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in word): rank for word, rank in model["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = [t["content"] for t in model["added_tokens"]]
+    ranks = {bytes(byte_of[c] for c in word): rank for word, rank in model["model"]["vocab"].items() if word not in added}
+    quick = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_TEXT or any(token in text for token in added):
+            return _library(vocabulary).encode(text, add_special_tokens=False).ids
+        return quick.encode_ordinary(text)
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def _library(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(vocabulary)
 
 
 def token_pieces(
@@ -67,7 +85,7 @@ def token_pieces(
     ids_field = ", ids array<int>" if keep_ids else ""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode_ordinary
+        encode = encoder(vocabulary.value)
         for batch in batches:
             of, piece, start, length, crc, kept = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
