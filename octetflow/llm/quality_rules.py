@@ -21,7 +21,7 @@ from octetflow.llm.storage import table
 #: Labelled documents that the rules are learned from at most, taken in order of a hash of the id.
 SAMPLE_ROWS = 20_000
 #: Words that mark unfit documents at most, and how often a word must occur to be one.
-MARKED_WORDS, MARKED_SHARE, MARKED_PRECISION = 100, 0.05, 0.95
+MARKED_SHARE, MARKED_PRECISION = 0.05, 0.95
 SPACE = r"[\x20\x09-\x0D]+"
 MEASURES = ("n_words", "word_length", "symbols", "repeats", "dup_lines", "capitals", "stops", "distinct", "marked")
 
@@ -127,13 +127,15 @@ def _best_condition(values: np.ndarray, unfit: np.ndarray) -> tuple[float, Condi
     return best
 
 
-def learn_rules(values: np.ndarray, unfit: np.ndarray, precision: float = 0.95, least: int = 5, longest: int = 4) -> list[Rule]:
+def learn_rules(
+    values: np.ndarray, unfit: np.ndarray, aside: np.ndarray | None = None, precision: float = 0.95, least: int = 5, longest: int = 4
+) -> list[Rule]:
     """Sequential covering: rules for unfit rows, each at least ``precision`` right on rows it was not grown on.
 
-    ``values`` has one column for each of ``MEASURES``. Every third row is kept aside for pruning. A rule that
+    ``values`` has one column for each of ``MEASURES``. Rows ``aside`` (by default, every third) are kept for pruning. A rule that
     catches fewer than ``least`` of those is not trusted, and ends the search. Rows of one class give no rules.
     """
-    aside = np.arange(len(unfit)) % 3 == 2
+    aside = np.arange(len(unfit)) % 3 == 2 if aside is None else aside
     rules: list[Rule] = []
     left = np.ones(len(unfit), dtype=bool)
     while True:
@@ -180,7 +182,8 @@ def marked_words(labelled: DataFrame, text: str = "text") -> list[str]:
     total = labelled.agg(F.coalesce(F.sum("unfit"), F.lit(0))).first()[0]
     counts = labelled.select("unfit", F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("unfit").alias("bad"))
     often = (F.col("bad") >= max(5, MARKED_SHARE * total)) & (F.col("bad") >= MARKED_PRECISION * F.col("n"))
-    return [row["word"] for row in counts.where(often).orderBy(F.desc("bad"), "word").limit(MARKED_WORDS).collect()]
+    # Each is in MARKED_SHARE of the unfit texts of a bounded sample, so there are few.
+    return [row["word"] for row in counts.where(often).orderBy(F.desc("bad"), "word").collect()]
 
 
 def learn_from_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], list[Rule]]:
@@ -191,13 +194,15 @@ def learn_from_labels(documents: DataFrame, labels: DataFrame, sample_rows: int
     unfit = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
     sample = labels.select("doc_id", unfit.alias("unfit")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # bounded by sample_rows
-    marked = marked_words(labelled)
-    found = with_statistics(labelled, marked=marked).select("doc_id", "unfit", *(c.alias(f"m_{k}") for k, c in measures().items()))
+    # Words are chosen without the rows that judge the rules.
+    aside = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 2
+    marked = marked_words(labelled.where(~aside))
+    found = with_statistics(labelled, marked=marked).select("doc_id", "unfit", aside.alias("aside"), *(c.alias(f"m_{k}") for k, c in measures().items()))
     rows = sorted(found.collect())
     if not rows:
         return marked, []
-    values = np.array([row[2:] for row in rows], dtype=float)
-    return marked, learn_rules(values, np.array([row[1] for row in rows], dtype=bool))
+    values = np.array([row[3:] for row in rows], dtype=float)
+    return marked, learn_rules(values, *(np.array([row[k] for row in rows], dtype=bool) for k in (1, 2)))
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
