@@ -221,7 +221,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     row = F.struct(F.col("doc_id"), F.xxhash64("text"))
     leaks = find_leaks(documents.select(row.alias("row"), "text"), benchmark, id_column="row").select(F.col("row").alias("leak")).distinct()
-    return documents.join(leaks, row.eqNullSafe(F.col("leak")), "left_anti")
+    return documents.join(leaks, row.eqNullSafe(leaks["leak"]), "left_anti")
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

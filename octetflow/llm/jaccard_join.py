@@ -296,9 +296,9 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     found = stored(near_duplicates(documents.select(row.alias("row"), "text"), id_column="row"), "copies")
     copies = found.where("row <> component_id").select(F.col("row").alias("copy")).distinct()
     repeated = found.where("n_shingles > 0").groupBy(F.col("row").alias("again")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("again")
-    kept = documents.join(copies, row == F.col("copy"), "left_anti")
-    once = kept.join(repeated, row == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, row == F.col("again"), "left_anti").unionByName(once)
+    kept = documents.join(copies, row == copies["copy"], "left_anti")
+    once = kept.join(repeated, row == repeated["again"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, row == repeated["again"], "left_anti").unionByName(once)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,23 +56,28 @@ def _host_key(host: str) -> Column:
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: str = "source", text: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    pages: DataFrame, host: str = "source", text: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, most: float = 1.0
 ) -> DataFrame:
     """``pages`` with boilerplate lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     Lines are compared without the spaces around them; lines without a word always stay. A page
     is never dropped: one that was all boilerplate keeps an empty text, and a NULL text stays NULL.
-    Other columns come through unchanged, but ``n_lines`` and ``n_dropped`` are replaced.
+    A page that would lose more than the share ``most`` of its characters stays whole: it is a near copy of others
+    rather than a page with boilerplate. Other columns come through unchanged, but ``n_lines`` and ``n_dropped`` are replaced.
     """
     # Written once: Spark then knows how small it is, and sends it to the pages if it fits.
     drops = stored(boilerplate_lines(pages, host, text, max_share, min_pages), "boilerplate-lines")
-    lines = F.split(F.col(f"`{text}`"), "\n")
-    dropped = F.coalesce(F.col("_dropped"), F.array().cast("array<bigint>"))
+    lines = F.split(pages[text], "\n")
+    dropped = F.coalesce(drops["_dropped"], F.array().cast("array<bigint>"))
     kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains(dropped, _line_key(line)))
-    joined = pages.withColumn("_host", _host_key(host)).join(drops, "_host", "left").withColumn("_kept", kept)
-    changed = F.size("_kept") < F.size(lines)
-    counted = joined.withColumns({"n_lines": F.size(lines), "n_dropped": F.size(lines) - F.size("_kept")})
-    return counted.withColumn(text, F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(f"`{text}`"))).drop("_host", "_dropped", "_kept")
+    page = F.struct(*[pages[c].alias(c) for c in pages.columns])
+    joined = pages.join(drops, _host_key(host) == drops["_host"], "left").select(page.alias("page"), kept.alias("kept"))
+    whole, shorter = F.col("page")[text], F.array_join("kept", "\n")
+    count = F.size(F.split(whole, "\n"))
+    changed = (F.size("kept") < count) & (F.char_length(shorter) >= (1 - most) * F.char_length(whole))
+    new = {text: F.when(changed, shorter).otherwise(whole)}
+    others = [new.get(c, F.col("page")[c]).alias(c) for c in pages.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(*others, count.alias("n_lines"), F.when(changed, count - F.size("kept")).otherwise(0).alias("n_dropped"))
 
 
 def drop_document_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,8 +196,26 @@ def test_token_ids_equal_those_of_the_tokenizers_library(odd_rows):
     with open(path, encoding="utf-8") as file:
         own = packing.encoder(file.read())
     known = Tokenizer.from_file(path)
-    for _, text in odd_rows:
-        assert own.encode_ordinary(text or "") == known.encode(text or "", add_special_tokens=False).ids
+    added = ["<|endoftext|>", "a <|endoftext|>b <|endoftext|", "<|ENDOFTEXT|>"]
+    for text in [*(text or "" for _, text in odd_rows), *added, " " * 2_000_000, "x" * 2_000_000, "\n \t" * 400_000 + "end"]:
+        assert own(text) == known.encode(text, add_special_tokens=False).ids
+
+
+def test_pieces_are_those_of_directly_cut_ids(spark, odd_rows):
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    known = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    rows = [*odd_rows, (300, "one <|endoftext|> two"), (301, " " * 2_000_000), (302, "word " * 63), (303, "word " * 127)]
+    expected = []
+    for doc_id, text in rows:
+        ids = np.array([*known.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
+        cuts = [0, *range(len(ids) % 64 or 64, len(ids) + 1, 64)] if len(ids) > 64 else [0, len(ids)]
+        expected += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    found = packing.token_pieces(texts(spark, rows), folder, capacity=64).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
 def test_fullest_combination_is_the_best_one():
