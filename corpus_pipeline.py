@@ -24,8 +24,8 @@ def keep_fit(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the boilerplate lines of their sources."""
-    cleaned = drop_boilerplate(docs)
+    """All documents, without the boilerplate lines of their sources. Near copies stay whole for the next stage."""
+    cleaned = drop_boilerplate(docs, most=0.5)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
