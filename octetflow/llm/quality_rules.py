@@ -20,7 +20,7 @@ from octetflow.llm.storage import table
 
 #: Labelled documents that the rules are learned from at most, taken in order of a hash of the id.
 SAMPLE_ROWS = 20_000
-#: Words that mark unfit documents at most, and how often a word must occur to be one.
+#: A word marks unfit documents if it is in this share of them at least, and this share of its documents is unfit.
 MARKED_SHARE, MARKED_PRECISION = 0.05, 0.95
 SPACE = r"[\x20\x09-\x0D]+"
 MEASURES = ("n_words", "word_length", "symbols", "repeats", "dup_lines", "capitals", "stops", "distinct", "marked")
