@@ -24,7 +24,7 @@ UNMEASURED_CHANGE = 0.25
 #: Rates below this many Mbit/s count as equally idle.
 IDLE_MBPS = 0.1
 RESTORED = (
-    "device_id string, interface_id string, rated_mbps int, direction string, bucket_start timestamp, seconds double, "
+    "device_id string, interface_id string, rated_mbps int, direction string, bucket_start long, seconds double, "
     "octets_delta long, extra_wraps int, octets long, mbps double, confidence double"
 )
 
@@ -34,30 +34,29 @@ def likeliest_wraps(octets: np.ndarray, seconds: np.ndarray, rated_mbps: float,
 
     A rate follows the one before by a factor whose logarithm is spread around 0 by ``usual_change``, apart from bursts.
     """
-    most = max(1, int(rated_mbps * 1e6 / 8 * seconds.max() // COUNTER_MODULUS) + 1)
-    total = octets[:, None] + np.arange(most)[None, :] * float(COUNTER_MODULUS)
-    rates = total * 8 / seconds[:, None] / 1e6
-    level = np.log(rates + IDLE_MBPS)
-    # A density over rates, not over their logarithms: without this, ever higher rates would look ever steadier.
-    weight = np.where((rates <= rated_mbps) | (np.arange(most) == 0), -level, -np.inf)
+    own, level = [], []
+    for known, length in zip(octets, seconds):
+        # An interval has as many choices as its link can carry full wraps in it, so a long gap has many and its neighbours few.
+        most = max(1, int((rated_mbps * 1e6 / 8 * length - known) // COUNTER_MODULUS) + 1)
+        level.append(np.log((known + np.arange(most) * float(COUNTER_MODULUS)) * 8 / length / 1e6 + IDLE_MBPS))
+        # A density over rates, not over their logarithms: without this, ever higher rates would look ever steadier.
+        own.append(-level[-1])
     changes = ((after[None, :] - before[:, None]) / usual_change for before, after in zip(level, level[1:]))
     steps = [np.log(np.exp(-(change**2) / 2) / usual_change + BURSTS) for change in changes]
-    best, came_from = [weight[0]], []
-    forward, backward = [weight[0]], [np.zeros(most)]
-    for step, own in zip(steps, weight[1:]):
+    best, forward, backward, came_from = [own[0]], [own[0]], [np.zeros(len(own[-1]))], []
+    for step, here in zip(steps, own[1:]):
         reached = best[-1][:, None] + step
         came_from.append(reached.argmax(axis=0))
-        best.append(reached.max(axis=0) + own)
-        forward.append(np.logaddexp.reduce(forward[-1][:, None] + step, axis=0) + own)
-    for step, own in zip(reversed(steps), weight[:0:-1]):
-        backward.append(np.logaddexp.reduce(step + (own + backward[-1])[None, :], axis=1))
+        best.append(reached.max(axis=0) + here)
+        forward.append(np.logaddexp.reduce(forward[-1][:, None] + step, axis=0) + here)
+    for step, here in zip(reversed(steps), own[:0:-1]):
+        backward.append(np.logaddexp.reduce(step + (here + backward[-1])[None, :], axis=1))
     chosen = [int(best[-1].argmax())]
     for before in reversed(came_from):
         chosen.append(int(before[chosen[-1]]))
-    wraps = np.array(chosen[::-1])
-    together = np.array(forward) + np.array(backward[::-1])
-    sure = np.exp(together[np.arange(len(wraps)), wraps] - np.logaddexp.reduce(together, axis=1))
-    return wraps, np.minimum(sure, 1.0)
+    together = [a + b for a, b in zip(forward, reversed(backward))]
+    sure = [np.exp(t[k] - np.logaddexp.reduce(t)) for t, k in zip(together, reversed(chosen))]
+    return np.array(chosen[::-1]), np.minimum(sure, 1.0)
 
 
 def _fast() -> Column:
@@ -89,6 +88,8 @@ def restore_wraps(intervals: DataFrame, usual_change: float) -> DataFrame:
     sides = intervals.select(*SERIES_KEYS, "rated_mbps", "bucket_start", "seconds", both).where("octets_delta IS NOT NULL AND seconds > 0")
     fast = sides.where(_fast()).select(*SERIES_KEYS, slice_of("bucket_start").alias("_day")).distinct()
     daily = sides.withColumn("_day", slice_of("bucket_start")).join(fast, [*SERIES_KEYS, "_day"], "left_semi")
+    # Times travel as numbers, which mean the same in every session time zone.
+    daily = daily.withColumn("bucket_start", F.unix_micros("bucket_start"))
 
     def restore(day: pa.Table) -> pa.Table:
         day = day.sort_by([("bucket_start", "ascending"), ("octets_delta", "ascending")])
@@ -98,4 +99,5 @@ def restore_wraps(intervals: DataFrame, usual_change: float) -> DataFrame:
         columns = {name: day[name] for name in (*SERIES_KEYS, "rated_mbps", "direction", "bucket_start", "seconds", "octets_delta")}
         return pa.table(columns | {"extra_wraps": wraps.astype(np.int32), "octets": restored, "mbps": restored * 8 / seconds / 1e6, "confidence": sure})
 
-    return daily.groupBy(*SERIES_KEYS, "direction", "_day").applyInArrow(restore, RESTORED)
+    restored = daily.groupBy(*SERIES_KEYS, "direction", "_day").applyInArrow(restore, RESTORED)
+    return restored.withColumn("bucket_start", F.timestamp_micros("bucket_start"))

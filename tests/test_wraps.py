@@ -36,6 +36,12 @@ def test_hopeless_noise_is_reported_as_doubt():
     assert sure.mean() < 0.5 and (wraps * COUNTER_MODULUS <= 10_000 * 1e6 / 8 * 300).all()
 
 
+def test_gaps_of_any_length_and_impossible_readings():
+    seconds = np.array([300.0, 80_000.0, 300.0, 1.0, 300.0])
+    wraps, sure = likeliest_wraps(np.array([COUNTER_MODULUS - 1, 5, 10**9, COUNTER_MODULUS - 1, 0]), seconds, 10_000, 0.25)
+    assert wraps[3] == 0 and (0 < sure).all() and (sure <= 1).all() and wraps[1] > 0
+
+
 def test_slow_links_stay_as_they_are_and_measure_the_usual_change(spark):
     rng, rows, true = np.random.default_rng(7), [], {}
     for name, rated, mbps in (("slow", 100, 40), ("fast", 1000, 300)):
@@ -56,7 +62,12 @@ def test_slow_links_stay_as_they_are_and_measure_the_usual_change(spark):
     assert all(r.extra_wraps == 0 and r.octets == 0 for r in found if r.direction == "out")
 
 
-def test_restored_traffic_never_exceeds_the_capacity(spark):
-    found = reports.multi_wrap_traffic(spark, data_dir("sf0.001")).collect()
+@pytest.mark.parametrize("zone", ["UTC", "Etc/UTC", "America/New_York"])
+def test_restored_traffic_never_exceeds_the_capacity(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        found = reports.multi_wrap_traffic(spark, data_dir("sf0.001")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert found and all(r.octets == r.octets_delta + r.extra_wraps * COUNTER_MODULUS for r in found)
     assert all(r.extra_wraps == 0 or r.mbps <= r.rated_mbps for r in found)
