@@ -1,33 +1,44 @@
 """Surrogates for personal data: every detected entity is replaced by an invented one of the same kind and form.
 
-E-mail addresses, phone numbers, payment cards, IP addresses, secrets and titled names are found by pattern. An
-entity's surrogate follows from a secret key and the entity alone, so it is the same wherever
-the entity is mentioned. Each letter becomes a letter of the same script and case, each digit a
-digit; card numbers keep a valid check digit, and names keep their title and last letter, which carry the
-gender. Surrogates are checked against each other and against all real entities, and drawn again on a clash.
+E-mail addresses, phone, social security and bank account numbers, payment cards, IP addresses and secrets are
+found by pattern, people by a title before their name. Each word of such a name is then replaced wherever the
+text has it, with a title or without, and also in capitals or as part of a double name. An entity's surrogate follows
+from a secret key and the entity alone, so it is the same wherever the entity is mentioned. Each letter becomes a
+letter of the same script and case, each digit a digit; card and account numbers keep valid check digits, and names
+keep their title and last letter, which carry the gender. Surrogates are checked against each other and against all
+real entities, and drawn again on a clash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from octetflow.llm.storage import stored, table
 
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Sir|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Kinds in the order in which they are tried at one place in the text.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:gh[pousr]|sk|xox[abprs])[_-][A-Za-z0-9_-]{16,})\b",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d]|\.\d)",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+    r"|(?<![\p{L}\d.-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\d-])",
+    "social": r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){1,6}(?: ?\d{1,3})?(?![\p{L}\d])",
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\d])",
-    "name": rf"(?=\p{{Lu}})(?<=\b(?:{TITLES})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
+NUMBERS = ("phone", "social", "card")
+#: A word that may be part of a name, such as O'Brien or McDonald; Smith-Jones is two.
+NAME = r"(?<![\p{L}\p{N}])\p{Lu}(?:['’]\p{Lu})?\p{L}+"
+#: What follows a title: initials, up to three names and the small words between them.
+TITLED = rf"(?<=(?<!\p{{L}})(?:{TITLES})\.? )(?:\p{{Lu}}\.? ?){{0,3}}(?:(?:van|von|de|der|den|del|la|di|da) ){{0,2}}{NAME}(?:[ -](?:\p{{Lu}}\. |(?:van|von|de|der|den|del|la|di|da) ){{0,2}}{NAME}){{0,2}}"
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: What a text with an entity has at least; most texts are done with this test.
-HINT = rf"[\d@]|\b(?:{TITLES})\b|AKIA|[_-]"
+HINT = rf"[\d@_-]|AKIA|(?:{TITLES})\.? \p{{Lu}}"
 #: Draws for one entity before the job gives up.
 MAX_DRAWS = 40
 
@@ -47,20 +58,33 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, n: total + n)
 
 
+def _remainder(signs: Column) -> Column:
+    """Digits and small letters, where a is 10 and z is 35, read as one long number: its remainder by 97."""
+    def add(total: Column, sign: Column) -> Column:
+        return F.when(sign.rlike(r"^\d$"), total * 10 + sign.cast("int")).otherwise(total * 100 + F.ascii(sign) - 87) % 97
+
+    return F.aggregate(F.array_remove(F.split(signs, ""), ""), F.lit(0), add)
+
+
+def valid_account(number: Column) -> Column:
+    """Whether an international bank account number has the right check digits after its country."""
+    signs = F.lower(F.regexp_replace(number, " ", ""))
+    return _remainder(F.concat(F.substring(signs, F.lit(5), F.char_length(signs)), F.substring(signs, F.lit(1), F.lit(4)))) == 1
+
+
 def kind_of(entity: Column) -> Column:
-    """The kind of a matched string, or NULL for a number that is no valid card."""
-    kind = F.lit(None).cast("string")
+    """The kind of a matched string, or NULL for a number whose check digits are wrong."""
+    kind = F.lit("name")
     for name, pattern in reversed(KINDS.items()):
-        if name == "name":
-            kind = F.lit(name)
-        else:
-            kind = F.when(entity.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
-    return F.when((kind == "card") & ~valid_card(entity), None).otherwise(kind)
+        kind = F.when(entity.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
+    wrong = ((kind == "card") & ~valid_card(entity)) | ((kind == "account") & ~valid_account(entity))
+    return F.when(~wrong, kind)
 
 
 def _canonical(kind: Column, entity: Column) -> Column:
     """One spelling for all mentions: digits alone for numbers, lower case for the rest."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(entity))
+    plain = F.when(kind == "account", F.regexp_replace(entity, " ", "")).otherwise(entity)
+    return F.when(kind.isin(*NUMBERS), F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(plain))
 
 
 def _draw(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
@@ -78,7 +102,7 @@ def _draw(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
         chance = F.xxhash64(F.sha2(F.concat_ws("\n", F.lit(key), kind, canonical, attempt.cast("string"), i.cast("string")), 256))
         return (
             F.when(i >= F.size(signs) - tail, s)
-            .when((kind.isin("card", "phone")) & (i == 0), s)
+            .when((kind.isin(*NUMBERS) & (i == 0)) | ((kind == "account") & (i < 4)), s)
             .when(s.rlike(r"^\p{N}$"), pick("0123456789", chance))
             .when((kind == "secret") & s.rlike("^[a-f]$"), pick("abcdef", chance))
             .when(s.rlike(r"^[aeiou]$"), pick("aeiou", chance))
@@ -92,13 +116,16 @@ def _draw(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
     body = F.substring(drawn, F.lit(1), F.char_length(drawn) - 1)
     check = F.pmod(F.lit(10) - _check_sum(F.concat(body, F.lit("0"))) % 10, F.lit(10)).cast("string")
 
+    country, own = F.substring(drawn, F.lit(1), F.lit(2)), F.substring(drawn, F.lit(5), F.char_length(drawn))
+    account = F.concat(country, F.lpad((98 - _remainder(F.concat(own, country, F.lit("00")))).cast("string"), 2, "0"), own)
+
     def octet(s: Column, i: Column) -> Column:
         chance = F.xxhash64(F.sha2(F.concat_ws("\n", F.lit(key), canonical, attempt.cast("string"), i.cast("string")), 256))
         wide = (attempt > 8) | (F.char_length(s) == 3)
         return F.when(wide, 100 + F.pmod(chance, F.lit(156))).when(F.char_length(s) == 2, 10 + F.pmod(chance, F.lit(90))).otherwise(1 + F.pmod(chance, F.lit(9))).cast("string")
 
     address = F.array_join(F.transform(F.split(canonical, r"\."), octet), ".")
-    return F.when(kind == "ip", address).when(kind == "card", F.concat(body, check)).otherwise(drawn)
+    return F.when(kind == "ip", address).when(kind == "card", F.concat(body, check)).when(kind == "account", account).otherwise(drawn)
 
 
 def _pour(kind: Column, entity: Column, drawn: Column) -> Column:
@@ -139,27 +166,42 @@ def surrogate_codes(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``documents`` with surrogates in ``text``, and ``n_entities``, the number of mentions replaced.
 
-    ``key`` must stay secret: with it, guesses of an entity can be tested. Numbers that only look
-    like cards stay as they are. NULL and empty texts stay, and so do all other columns.
+    Each word of a name counts as a mention. A word that is also a name in the same text, such as Will, is
+    replaced wherever it has a capital. ``key`` must stay secret: with it, guesses of an entity can be tested. Numbers
+    that only look like cards or accounts stay as they are. NULL and empty texts stay, and so do all other columns.
     """
-    body = F.col(f"`{text}`")
-    found = F.when(body.rlike(HINT), F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0)))
-    none = F.array().cast("array<string>")
-    marked = documents.withColumn("_found", F.coalesce(found, none)).withColumn("_page", F.when(F.size("_found") > 0, F.md5(body)))
-    mentions = marked.where(F.size("_found") > 0).select("_page", F.explode(F.array_distinct("_found")).alias("entity")).distinct()
-    typed = mentions.withColumn("kind", kind_of(F.col("entity"))).where(F.col("kind").isNotNull())
+    body, none = documents[text], F.array().cast("array<string>")
+    row = F.struct(*[documents[c].alias(c) for c in documents.columns])
+    names = F.regexp_extract_all(F.array_join(F.regexp_extract_all(body, F.lit(TITLED), F.lit(0)), " "), F.lit(NAME), F.lit(0))
+    named = F.when(body.rlike(HINT), F.transform(F.array_distinct(names), F.lower))
+    read = documents.select(row.alias("row"), body.alias("body"), F.coalesce(named, none).alias("names"))
+
+    def with_names(use: Callable[[str], Column]) -> Column:
+        # Only texts that name someone are searched for words with a capital.
+        return F.when(F.size("names") > 0, use(f"{ENTITY}|{NAME}")).otherwise(use(ENTITY))
+
+    found = F.when(F.col("body").rlike(HINT), with_names(lambda pattern: F.regexp_extract_all("body", F.lit(pattern), F.lit(0))))
+    marked = read.withColumn("found", F.coalesce(found, none)).withColumn("page", F.when(F.size("found") > 0, F.md5("body")))
+    mentions = marked.where(F.size("found") > 0).select("page", "names", F.explode(F.array_distinct("found")).alias("entity"))
+    typed = mentions.withColumn("kind", kind_of(F.col("entity")))
+    typed = typed.where((F.col("kind") != "name") | F.array_contains("names", F.lower("entity"))).select("page", "entity", "kind").distinct()
     mentions = stored(typed.withColumn("canonical", _canonical(F.col("kind"), F.col("entity"))), "mentions")
     codes = surrogate_codes(mentions, key)
     poured = mentions.join(codes, ["kind", "canonical"]).withColumn("surrogate", _pour(F.col("kind"), F.col("entity"), F.col("drawn")))
-    pages = poured.groupBy("_page").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_new"))
-    joined = marked.where(F.col("_page").isNotNull()).join(pages, "_page", "left")
-    new = F.transform("_found", lambda e: F.coalesce(F.col("_new")[e], e))
-    pieces = F.zip_with(F.split(body, ENTITY, -1), new, lambda between, entity: F.concat(between, F.coalesce(entity, F.lit(""))))
-    replaced = joined.withColumn("n_entities", F.size(F.filter("_found", lambda e: F.col("_new")[e].isNotNull())))
-    replaced = replaced.withColumn(text, F.array_join(pieces, ""))
-    untouched = marked.where(F.col("_page").isNull()).withColumn("n_entities", F.lit(0))
-    columns = [c for c in documents.columns if c != "n_entities"] + ["n_entities"]
-    return untouched.select(*columns).unionByName(replaced.select(*columns))
+    pages = poured.groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("new"))
+    joined = marked.where(F.col("page").isNotNull()).join(pages, "page", "left")
+    new = F.transform("found", lambda e: F.coalesce(F.col("new")[e], e))
+    between = with_names(lambda pattern: F.split("body", pattern, -1))
+    pieces = F.zip_with(between, new, lambda before, entity: F.concat(before, F.coalesce(entity, F.lit(""))))
+    count = F.size(F.filter("found", lambda e: F.col("new")[e].isNotNull()))
+
+    def rows(frame: DataFrame, replaced: Column, n: Column) -> DataFrame:
+        done = frame.select("row", replaced.alias("replaced"), n.alias("n"))
+        columns = [(done["replaced"] if c == text else done["row"][c]).alias(c) for c in documents.columns if c != "n_entities"]
+        return done.select(*columns, done["n"].alias("n_entities"))
+
+    untouched = rows(marked.where(F.col("page").isNull()), F.col("body"), F.lit(0))
+    return untouched.unionByName(rows(joined, F.array_join(pieces, ""), F.coalesce(count, F.lit(0))))
 
 
 def protect_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:

@@ -257,6 +257,25 @@ def test_surrogates_hide_people_and_keep_mentions_together(spark):
     assert found[2].text == rows[1][1] and found[3].text is None and found[4].text == ""
 
 
+def test_surrogates_follow_a_person_through_the_text(spark):
+    # People and numbers are made up for the test; the account number is the usual example of its format.
+    text = "Mr. John Smith met Dr. Alice O'Brien-McDonald. SMITH and Smith's friend O'Brien left; Baker stayed. McDonald, Господин Иванов, Mr. J. R. Kent."
+    numbers = "415-555-0123, 123-45-6789, DE89 3704 0044 0532 0130 00, DE88 3704 0044 0532 0130 00"
+    frame = texts(spark, [(1, text), (2, numbers), (3, "Smith and Baker")]).selectExpr("*", "1 AS found", "2 AS page", "3 AS new", "4 AS row")
+    found = {r.doc_id: r for r in surrogates.replace_entities(frame, "test key").collect()}
+    word = r"[A-Z]\w+"
+    form = rf"Mr\. {word} ({word}) met Dr\. {word} ([A-Z]'[A-Z]\w+)-({word})\. (\w+) and \1's friend \2 left; Baker stayed\. \3, Господин ([А-Я]\w+), Mr\. J\. R\. {word}\."
+    people = re.fullmatch(form, found[1].text)
+    assert people and people[4] == people[1].upper() and found[1].n_entities == 11
+    assert not any(name.lower() in found[1].text.lower() for name in ("John", "Smith", "Alice", "Brien", "McDonald", "Иванов", "Kent"))
+    phone, social, account, wrong = found[2].text.split(", ")
+    assert re.fullmatch(r"\d{3}-\d{3}-\d{4}", phone) and re.fullmatch(r"\d{3}-\d{2}-\d{4}", social) and found[2].n_entities == 3
+    assert phone != "415-555-0123" and social != "123-45-6789" and wrong == "DE88 3704 0044 0532 0130 00"
+    plain = account.replace(" ", "")
+    assert account[:2] == "DE" and account[5:] != wrong[5:] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert found[3].text == "Smith and Baker" and (found[1].found, found[1].page, found[1].new, found[1].row) == (1, 2, 3, 4)
+
+
 def test_chat_round_trip_escapes_what_conflicts(spark):
     # Turns are made up for the test, some of them to break the template.
     turns = [
