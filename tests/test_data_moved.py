@@ -53,3 +53,14 @@ def test_first_rows_are_chosen_without_moving_the_row_hash(spark):
     assert first.first()["row_hash"] == hashed.agg(F.min("row_hash")).first()[0]
     window = plan(first.select(*POLL_COLUMNS)).split("Window ")[1].splitlines()[0]
     assert "row_hash" not in window and "_hash_order" in window
+
+
+def test_conflicts_are_found_without_moving_raw_values(spark, tmp_path):
+    rows = [("d", "i", None, value, "0", "1", "up", "1", key) for key, value in (("x", None), ("x", "<null>"), ("x", None), ("y", "1"), ("y", "1"))]
+    raw = spark.createDataFrame(rows, TEXT)
+    raw.write.parquet(f"{tmp_path}/if_polls.parquet")
+    raw.limit(0).write.parquet(f"{tmp_path}/if_polls_late.parquet")
+    found = conflicting_duplicates(spark, str(tmp_path))
+    kept = raw.where("poll_id = 'x'").select(F.min(row_hash(POLL_COLUMNS))).first()[0]
+    assert [tuple(r) for r in found.collect()] == [("x", 3, 2, kept)]
+    assert all("in_octets" not in line.split("], [")[0] for line in plan(found).splitlines() if "Aggregate [" in line)
