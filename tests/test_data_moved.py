@@ -55,6 +55,20 @@ def test_first_rows_are_chosen_without_moving_the_row_hash(spark):
     assert "row_hash" not in window and "_hash_order" in window
 
 
+def test_equal_tables_are_compared_without_moving_their_rows(spark):
+    polls = readings(spark)
+    assert "Except" not in plan(equal := roundtrip_differences(polls, polls)) and "Aggregate" not in plan(equal)
+    assert equal.count() == 0
+
+
+def test_a_value_that_changed_columns_and_a_lost_repeat_are_differences(spark):
+    kind = "a long, b long"
+    original = spark.createDataFrame([(1, None), (2, 2), (2, 2)], kind)
+    back = spark.createDataFrame([(None, 1), (2, 2)], kind)
+    found = sorted(map(str, roundtrip_differences(original, back).collect()))
+    assert found == ["Row(a=1, b=None)", "Row(a=2, b=2)", "Row(a=None, b=1)"]
+
+
 def test_conflicts_are_found_without_moving_raw_values(spark, tmp_path):
     rows = [("d", "i", None, value, "0", "1", "up", "1", key) for key, value in (("x", None), ("x", "<null>"), ("x", None), ("y", "1"), ("y", "1"))]
     raw = spark.createDataFrame(rows, TEXT)
