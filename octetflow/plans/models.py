@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from octetflow.functions.parsing import utc_day
-from octetflow.operators.intervals import counter_intervals
-from octetflow.plans.exports import as_utc_polls, cross_day_polls, loaded_staged
-from octetflow.plans.inputs import Inputs
+from octetflow.plans.exports import cross_day_intervals
 from octetflow.schemas import SERIES_KEYS
 
 KEYS = list(SERIES_KEYS)
@@ -25,9 +23,7 @@ WHOLE_DAY = -1
 
 
 def all_day_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    polls = cross_day_polls(inputs.clean_polls, as_utc_polls(loaded_staged(spark, data_dir)))
-    return counter_intervals(polls, inputs.clean_interfaces)
+    return cross_day_intervals(spark, data_dir)
 
 
 def time_of_day_anomalies(
