@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from octetflow.functions.hashing import row_hash
 from octetflow.operators.clean import dedupe_first, type_polls
 from octetflow.operators.intervals import counter_intervals
-from octetflow.operators.series import NULL_SLICE, SLICE_SECONDS, slice_of
+from octetflow.operators.series import NULL_SLICE, SLICE_SECONDS, slice_of, slices_for
 from octetflow.schemas import INTERVAL_COLUMNS, POLL_COLUMNS, SERIES_KEYS
 from octetflow.sources import tables
 from octetflow.sources.store import AppendTable, TableStore, new_run_id
@@ -139,7 +139,8 @@ class IntervalState:
                 .join(start, KEYS, "inner")
                 .where(F.col("_slice") >= F.col("_from"))
             )
-            fresh = counter_intervals(window.select(*POLL_COLUMNS), self.interfaces).withColumn(
+            slices = slices_for(state.where(F.col("_slice") >= lowest_from))
+            fresh = counter_intervals(window.select(*POLL_COLUMNS), self.interfaces, slice_seconds=slices).withColumn(
                 "_slice", slice_of("bucket_start", self.slice_seconds)
             )
             marked = window.select(*KEYS, "_slice").distinct().withColumn("_marker", F.lit(True))
