@@ -1,14 +1,21 @@
 """What jobs shuffle: short series are ordered in one pass, and long values stay behind where they are not needed."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from octetflow.functions.hashing import row_hash
 from octetflow.operators import series
 from octetflow.operators.clean import dedupe_first
-from octetflow.operators.reports import counter_totals
+from octetflow.operators.intervals import counter_intervals
+from octetflow.operators.reports import counter_health, counter_totals, time_above_threshold, wraps_per_series
 from octetflow.plans.exports import roundtrip_differences
 from octetflow.plans.quality import conflicting_duplicates
-from octetflow.schemas import POLL_COLUMNS
+from octetflow.plans.refresh import time_sliced_intervals
+from octetflow.plans.reports import throughput_report
+from octetflow.schemas import MASTER_COLUMNS, POLL_COLUMNS
+from octetflow.sources import fs, tables
+from octetflow.sources.store import shared_root, written_once
 
 TEXT = ", ".join(f"{c} string" for c in POLL_COLUMNS)
 
@@ -27,6 +34,16 @@ def readings(spark):
     return df.withColumn("poll_ts", F.timestamp_seconds("s")).select(*POLL_COLUMNS)
 
 
+def save_made_up_tables(spark, folder):
+    """Three polls of one interface, made up for the test, as the raw tables of a data folder."""
+    polls = [("d", "i", f"2026-03-02 0{n}:00:00", str(n), "0", "1", "up", str(n), str(n)) for n in range(3)]
+    raw = spark.createDataFrame(polls, TEXT)
+    raw.write.parquet(f"{folder}/if_polls.parquet")
+    raw.limit(0).write.parquet(f"{folder}/if_polls_late.parquet")
+    master = spark.createDataFrame([("d", "i", "s", "100", "r")], ", ".join(f"{c} string" for c in MASTER_COLUMNS))
+    master.write.parquet(f"{folder}/if_master.parquet")
+
+
 def test_short_series_are_not_sliced_and_give_the_same_totals(spark):
     polls = readings(spark)
     assert series.slices_for(polls) == 0
@@ -78,3 +95,8 @@ def test_conflicts_are_found_without_moving_raw_values(spark, tmp_path):
     kept = raw.where("poll_id = 'x'").select(F.min(row_hash(POLL_COLUMNS))).first()[0]
     assert [tuple(r) for r in found.collect()] == [("x", 3, 2, kept)]
     assert all("in_octets" not in line.split("], [")[0] for line in plan(found).splitlines() if "Aggregate [" in line)
+
+
+def test_tables_are_stored_compressed(spark):
+    files = written_once(readings(spark), "compressed").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
