@@ -97,6 +97,14 @@ def test_conflicts_are_found_without_moving_raw_values(spark, tmp_path):
     assert all("in_octets" not in line.split("], [")[0] for line in plan(found).splitlines() if "Aggregate [" in line)
 
 
+def test_sorted_totals_order_their_series_once(spark):
+    polls = readings(spark)
+    interfaces = spark.createDataFrame([("d", "a", "s", 100, "r"), ("d", "b", "s", 100, "r")], "device_id string, interface_id string, site string, rated_mbps int, role string")
+    intervals = counter_intervals(polls, interfaces, slice_seconds=0)
+    for report in (counter_health(polls, interfaces, slice_seconds=0), time_above_threshold(intervals), wraps_per_series(intervals)):
+        assert re.match(r"Sort .*\n\+- RebalancePartitions", plan(report))
+
+
 def test_tables_are_stored_compressed(spark):
     files = written_once(readings(spark), "compressed").inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
