@@ -105,6 +105,20 @@ def test_sorted_totals_order_their_series_once(spark):
         assert re.match(r"Sort .*\n\+- RebalancePartitions", plan(report))
 
 
+def test_raw_tables_are_read_in_parts_that_fit_a_task(spark, tmp_path):
+    save_made_up_tables(spark, tmp_path)
+    before = spark.conf.get(tables.SPLIT_SETTING, None)
+    try:
+        spark.conf.unset(tables.SPLIT_SETTING)
+        tables.read_raw(spark, str(tmp_path), tables.POLLS)
+        assert spark.conf.get(tables.SPLIT_SETTING) == tables.SPLIT_SIZE
+        spark.conf.set(tables.SPLIT_SETTING, "64m")
+        tables.read_raw(spark, str(tmp_path), tables.POLLS)
+        assert spark.conf.get(tables.SPLIT_SETTING) == "64m"
+    finally:
+        spark.conf.set(tables.SPLIT_SETTING, before) if before else spark.conf.unset(tables.SPLIT_SETTING)
+
+
 def test_tables_are_stored_compressed(spark):
     files = written_once(readings(spark), "compressed").inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
