@@ -105,6 +105,16 @@ def test_sorted_totals_order_their_series_once(spark):
         assert re.match(r"Sort .*\n\+- RebalancePartitions", plan(report))
 
 
+def test_the_report_of_all_intervals_moves_polls_once(spark, tmp_path):
+    save_made_up_tables(spark, tmp_path)
+    report = throughput_report(spark, str(tmp_path))
+    physical = report._jdf.queryExecution().sparkPlan().toString()
+    prepared = report._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in physical and prepared.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in prepared
+    rows = report.collect()
+    assert len(rows) == 2 and rows == sorted(rows, key=lambda r: r[:3])
+
+
 def test_raw_tables_are_read_in_parts_that_fit_a_task(spark, tmp_path):
     save_made_up_tables(spark, tmp_path)
     before = spark.conf.get(tables.SPLIT_SETTING, None)
