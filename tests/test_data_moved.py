@@ -132,3 +132,11 @@ def test_raw_tables_are_read_in_parts_that_fit_a_task(spark, tmp_path):
 def test_tables_are_stored_compressed(spark):
     files = written_once(readings(spark), "compressed").inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_hour_slices_take_the_clean_polls_without_another_copy(spark, tmp_path):
+    save_made_up_tables(spark, tmp_path)
+    root = shared_root(spark)
+    before = fs.list_dir(spark, root)
+    assert time_sliced_intervals(spark, str(tmp_path)).count() == 2
+    assert not [e for e in fs.list_dir(spark, root) if e not in before and "clean-polls" in e.path]
