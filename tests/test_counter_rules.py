@@ -137,6 +137,19 @@ def test_typing_rules(spark):
     assert big.i is None
 
 
+def test_plain_times_are_counted_in_utc_without_looking_up_a_zone(spark):
+    texts = {"2026-03-08 02:30:00": 1772937000, "1969-12-31T23:59:59": -1, "2026-02-30 00:00:00": None, "2026-03-01 24:00:00": None, "2026-03-01 00:00:0 ": None}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    # The first of these times does not exist in New York.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        read = spark.createDataFrame([(t,) for t in texts], "t string").select("t", utc_timestamp("t").alias("at"))
+        assert dict(map(tuple, read.select("t", F.unix_seconds("at")).collect())) == texts
+        assert "timestamp_ntz" in read._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_row_hash_does_not_escape(spark):
     df = spark.createDataFrame([("a", None), ("a", "<null>"), ("a", "b")], "x string, y string")
     hashes = [r.h for r in df.select(row_hash(["x", "y"]).alias("h")).collect()]
