@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pandas as pd
 from conftest import data_dir
 
 from octetflow.schemas import POLL_COLUMNS, RAW_POLLS
 from octetflow.sources import tables
 from octetflow.sources.fs import qualify
 from octetflow.sources.store import AppendTable
-from octetflow.streaming.hourly import HOURLY, open_hours, run_hourly_stream, stream_hourly_throughput
+from octetflow.streaming.hourly import HOURLY, HourlyTotals, open_hours, run_hourly_stream, stream_hourly_throughput
 from octetflow.streaming.landing import land_polls_stream
 
 
@@ -77,3 +79,40 @@ def test_landed_rows_name_their_landing_not_its_part_files(spark):
     target = AppendTable(spark, os.path.join(root, "table"))
     land_polls_stream(spark, [("polls", landing)], target, os.path.join(root, "checkpoints"))
     assert [r.source_file for r in target.read().collect()] == [qualify(spark, landing)] * 2
+
+
+class _Kept:
+    """A state value in memory that counts how often it is written."""
+
+    def __init__(self):
+        self.value, self.writes = None, 0
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value, self.writes = value, self.writes + 1
+
+
+class _Handle:
+    def __init__(self):
+        self.values, self.timers = {}, []
+
+    def getValueState(self, name, schema):
+        return self.values.setdefault(name, _Kept())
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+
+def test_waiting_polls_are_kept_as_one_value_in_one_write():
+    # Readings made up for the test; the last two lack an id or a counter and share a time.
+    readings = [{"at": i * 300_000_000, "poll_id": str(i), "in_octets": 2**60 + i, "out_octets": 0, "sys_uptime_s": i} for i in range(300)]
+    readings += [{"at": 1, "in_octets": 5}, {"at": 1, "poll_id": "x"}]
+    handle, totals = _Handle(), HourlyTotals()
+    totals.init(handle)
+    list(totals.handleInputRows(("d", "i"), iter([pd.DataFrame({"reading": [json.dumps(r) for r in readings]})]), None))
+    waiting = handle.values["waiting"]
+    assert waiting.writes == 1 and handle.timers == [1]
+    kept = json.loads(waiting.value[0])
+    assert len(kept) == 302 and kept[1:3] == [[1, None, 5, None, None], [1, "x", None, None, None]] and kept[-1][2] == 2**60 + 299
