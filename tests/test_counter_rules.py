@@ -150,6 +150,13 @@ def test_plain_times_are_counted_in_utc_without_looking_up_a_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_whole_numbers_are_told_without_a_pattern(spark):
+    texts = ["0", "-7", "+7", "", "+", "-", " 7", "7 ", "7\n", "\t7", "\x7f7", "7\x7f", "1.5", ".5", "5.", "1 2", "1e3", "--1", "٣", "7٣", "0x1", "7:", "/7", ",7", "1,000", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select("v", strict_integer("v").alias("n"))
+    assert [r.n for r in df.collect()] == [0, -7, 7] + [None] * (len(texts) - 3)
+    assert "RLIKE" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_row_hash_does_not_escape(spark):
     df = spark.createDataFrame([("a", None), ("a", "<null>"), ("a", "b")], "x string, y string")
     hashes = [r.h for r in df.select(row_hash(["x", "y"]).alias("h")).collect()]

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from octetflow.functions.hashing import row_hash
 from octetflow.operators import series
 from octetflow.operators.clean import dedupe_first
-from octetflow.operators.intervals import counter_intervals
-from octetflow.operators.reports import counter_health, counter_totals, time_above_threshold, wraps_per_series
+from octetflow.operators.intervals import counter_intervals, interval_rows
+from octetflow.operators.reports import counter_health, counter_totals, time_above_threshold, traffic_since_reboot, wraps_per_series
 from octetflow.plans.exports import roundtrip_differences
 from octetflow.plans.quality import conflicting_duplicates
 from octetflow.plans.refresh import time_sliced_intervals
+from octetflow.plans.history import hourly_range
+from octetflow.plans.inputs import Inputs
 from octetflow.plans.reports import throughput_report
+from octetflow.plans.reports import traffic_since_reboot as traffic_since_reboot_job
 from octetflow.schemas import MASTER_COLUMNS, POLL_COLUMNS
 from octetflow.sources import fs, tables
 from octetflow.sources.store import shared_root, written_once
@@ -140,3 +143,19 @@ def test_hour_slices_take_the_clean_polls_without_another_copy(spark, tmp_path):
     before = fs.list_dir(spark, root)
     assert time_sliced_intervals(spark, str(tmp_path)).count() == 2
     assert not [e for e in fs.list_dir(spark, root) if e not in before and "clean-polls" in e.path]
+
+
+def test_traffic_since_the_last_reboot_of_whole_series_needs_no_join(spark):
+    intervals = interval_rows(readings(spark), slice_seconds=0)
+    whole, joined = traffic_since_reboot(intervals, slice_seconds=0), traffic_since_reboot(intervals)
+    assert "Join" not in plan(whole) and "Join" in plan(joined)
+    assert sorted(whole.collect()) == sorted(joined.collect()) and whole.first().intervals_since == 2
+
+
+def test_jobs_that_read_short_series_once_store_no_polls_on_the_way(spark, tmp_path):
+    save_made_up_tables(spark, tmp_path)
+    root = shared_root(spark)
+    before = fs.list_dir(spark, root)
+    assert [r.intervals_since for r in traffic_since_reboot_job(spark, str(tmp_path)).collect()] == [2]
+    assert hourly_range(Inputs(spark, str(tmp_path)).traffic_once).count() == 2
+    assert not [e for e in fs.list_dir(spark, root) if e not in before]
