@@ -43,7 +43,7 @@ def roll_traffic_history(spark: SparkSession, data_dir: str, day: str = DAY_STAR
     store = store or TableStore.for_inputs(spark, data_dir)
     inputs = Inputs(spark, data_dir)
     first_hour = datetime.fromisoformat(day) + timedelta(days=1 - KEPT_DAYS)
-    return store.publish_and_read(HISTORY, rolled(inputs.raw(HISTORY), hourly_range(inputs.traffic), first_hour))
+    return store.publish_and_read(HISTORY, rolled(inputs.raw(HISTORY), hourly_range(inputs.traffic_once), first_hour))
 
 
 ROLL_TRAFFIC_HISTORY_SQL = with_ctes((*POLL_CHAIN_SQL, POLL_DELTAS_SQL, INTERVAL_ROWS_SQL), """
