@@ -33,7 +33,7 @@ from octetflow.operators.intervals import counter_intervals
 from octetflow.operators.series import NULL_SLICE, SLICE_SECONDS, slice_of, slices_for
 from octetflow.schemas import INTERVAL_COLUMNS, POLL_COLUMNS, SERIES_KEYS
 from octetflow.sources import tables
-from octetflow.sources.store import AppendTable, TableStore, new_run_id
+from octetflow.sources.store import AppendTable, TableStore, new_run_id, written_once
 from octetflow.streaming.sources import run_landings
 
 KEYS = list(SERIES_KEYS)
@@ -169,20 +169,28 @@ class IntervalState:
         self.alerts.compact(keep=log_view)
 
 
+def current_rows(df: DataFrame) -> DataFrame:
+    """Rows of the latest batch that marked each (series, slice), markers dropped.
+
+    Every row has a marker of its own batch, so only slices that several batches marked are looked up. They are few where
+    few polls come late, and are stored first, so that Spark knows their size and leaves the rows where they are.
+    """
+    batches = df.where(F.col("_marker")).groupBy(*KEYS, "_slice").agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
+    replaced = written_once(batches.where("_first < _latest").drop("_first"), "replaced-slices")
+    rows = df.where(~F.col("_marker")).join(replaced, [*KEYS, "_slice"], "left")
+    return rows.where("_latest IS NULL OR _batch = _latest").drop("_latest")
+
+
 def log_view(df: DataFrame) -> DataFrame:
     """A change log reduced to its current rows plus the latest marker per (series, slice)."""
     latest = df.where(F.col("_marker")).groupBy(*KEYS, "_slice").agg(F.max("_batch").alias("_batch"))
-    rows = df.where(~F.col("_marker")).join(latest, [*KEYS, "_slice", "_batch"], "inner")
-    return rows.unionByName(latest.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
+    return current_rows(df).unionByName(latest.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
 
 
 def current_by_slice(log: AppendTable, columns: list[str]) -> DataFrame | None:
-    """Rows of the latest batch that marked each (series, slice), markers dropped."""
+    """The current rows of a change log."""
     df = log.read()
-    if df is None:
-        return None
-    latest = df.where(F.col("_marker")).groupBy(*KEYS, "_slice").agg(F.max("_batch").alias("_batch"))
-    return df.where(~F.col("_marker")).join(latest, [*KEYS, "_slice", "_batch"], "inner").select(*columns)
+    return None if df is None else current_rows(df).select(*columns)
 
 
 def run_interval_stream(spark: SparkSession, landings, state: IntervalState, checkpoint_root: str) -> None:

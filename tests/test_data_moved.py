@@ -19,6 +19,7 @@ from octetflow.plans.reports import traffic_since_reboot as traffic_since_reboot
 from octetflow.schemas import MASTER_COLUMNS, POLL_COLUMNS
 from octetflow.sources import fs, tables
 from octetflow.sources.store import shared_root, written_once
+from octetflow.streaming.intervals import current_rows
 
 TEXT = ", ".join(f"{c} string" for c in POLL_COLUMNS)
 
@@ -159,3 +160,18 @@ def test_jobs_that_read_short_series_once_store_no_polls_on_the_way(spark, tmp_p
     assert [r.intervals_since for r in traffic_since_reboot_job(spark, str(tmp_path)).collect()] == [2]
     assert hourly_range(Inputs(spark, str(tmp_path)).traffic_once).count() == 2
     assert not [e for e in fs.list_dir(spark, root) if e not in before]
+
+
+def test_current_intervals_are_not_moved_to_find_the_few_replaced_ones(spark, tmp_path):
+    rows = [("d", str(i), 1, marker, "0", i) for i in range(20000) for marker in (True, False)]
+    rows += [("d", "7", 1, True, "1", None), ("d", "7", 1, False, "1", -7), ("d", "8", 1, True, "1", None)]
+    columns = "device_id string, interface_id string, _slice long, _marker boolean, _batch string, n int"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/log")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        current = current_rows(spark.read.parquet(f"{tmp_path}/log"))
+        assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.n for r in current.collect()) == [-7, *range(7), *range(9, 20000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
