@@ -109,7 +109,8 @@ class IntervalState:
         recent = state.where((F.col("_slice") >= lowest - LOOKBACK_SLICES) & (F.col("_slice") != NULL_SLICE))
 
         def previous(polls: DataFrame, series: DataFrame) -> DataFrame:
-            before = polls.select(*KEYS, "_slice").join(series, KEYS).where(F.col("_slice") < F.col("_first_new"))
+            # A series has few slices, so these move between machines instead of its polls.
+            before = polls.select(*KEYS, "_slice").distinct().join(series, KEYS).where(F.col("_slice") < F.col("_first_new"))
             return before.groupBy(*KEYS).agg(F.max("_slice").alias("_prev"))
 
         found = previous(recent, earliest)

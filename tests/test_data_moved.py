@@ -19,7 +19,7 @@ from octetflow.plans.reports import traffic_since_reboot as traffic_since_reboot
 from octetflow.schemas import MASTER_COLUMNS, POLL_COLUMNS
 from octetflow.sources import fs, tables
 from octetflow.sources.store import shared_root, written_once
-from octetflow.streaming.intervals import current_rows
+from octetflow.streaming.intervals import IntervalState, current_rows
 
 TEXT = ", ".join(f"{c} string" for c in POLL_COLUMNS)
 
@@ -175,3 +175,11 @@ def test_current_intervals_are_not_moved_to_find_the_few_replaced_ones(spark, tm
         assert sorted(r.n for r in current.collect()) == [-7, *range(7), *range(9, 20000)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_slices_not_polls_are_joined_to_find_where_to_recompute(spark, tmp_path):
+    polls = spark.createDataFrame([("d", "i", s) for s in (1, 1, 1, 3, 3)], "device_id string, interface_id string, _slice long")
+    earliest = spark.createDataFrame([("d", "i", 3)], "device_id string, interface_id string, _first_new long")
+    start = IntervalState(spark, str(tmp_path), None).recompute_from(polls, earliest, 3)
+    assert [tuple(r) for r in start.collect()] == [("d", "i", 1)]
+    assert plan(start).rindex("Aggregate") > plan(start).rindex("Join")
