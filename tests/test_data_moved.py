@@ -9,7 +9,7 @@ from octetflow.operators import series
 from octetflow.operators.clean import dedupe_first
 from octetflow.operators.intervals import counter_intervals, interval_rows
 from octetflow.operators.reports import counter_health, counter_totals, time_above_threshold, traffic_since_reboot, wraps_per_series
-from octetflow.plans.exports import roundtrip_differences
+from octetflow.plans.exports import cross_day_intervals, roundtrip_differences
 from octetflow.plans.quality import conflicting_duplicates
 from octetflow.plans.refresh import time_sliced_intervals
 from octetflow.plans.history import hourly_range
@@ -162,6 +162,14 @@ def test_jobs_that_read_short_series_once_store_no_polls_on_the_way(spark, tmp_p
     assert not [e for e in fs.list_dir(spark, root) if e not in before]
 
 
+def stored_on_the_way(spark, job):
+    """The rows of a job, and the names of what it stored in the shared folder."""
+    root = shared_root(spark)
+    before = {e.path for e in fs.list_dir(spark, root)}
+    rows = job().collect()
+    return rows, [e.path.rstrip("/").rsplit("/", 1)[-1] for e in fs.list_dir(spark, root) if e.path not in before]
+
+
 def test_current_intervals_are_not_moved_to_find_the_few_replaced_ones(spark, tmp_path):
     rows = [("d", str(i), 1, marker, "0", i) for i in range(20000) for marker in (True, False)]
     rows += [("d", "7", 1, True, "1", None), ("d", "7", 1, False, "1", -7), ("d", "8", 1, True, "1", None)]
@@ -183,3 +191,12 @@ def test_slices_not_polls_are_joined_to_find_where_to_recompute(spark, tmp_path)
     start = IntervalState(spark, str(tmp_path), None).recompute_from(polls, earliest, 3)
     assert [tuple(r) for r in start.collect()] == [("d", "i", 1)]
     assert plan(start).rindex("Aggregate") > plan(start).rindex("Join")
+
+
+def test_polls_of_both_days_are_stored_only_for_long_series(spark, tmp_path):
+    save_made_up_tables(spark, tmp_path)
+    staged = [("f", "d", "i", "2026-03-01 23:00:00", "0", "0", "1", "up", "0", "9")]
+    spark.createDataFrame(staged, f"stage_file string, {TEXT}").write.parquet(f"{tmp_path}/staged_polls.parquet")
+    rows, stored = stored_on_the_way(spark, lambda: cross_day_intervals(spark, str(tmp_path)))
+    assert len(rows) == 3
+    assert not [name for name in stored if name.startswith("both-days-polls")]
