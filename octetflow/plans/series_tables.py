@@ -7,12 +7,12 @@ finds all its rows in one bucket. The shuffle is paid once, when the tables are
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from octetflow.operators import reports
 from octetflow.operators.intervals import counter_intervals
 from octetflow.plans.inputs import Inputs
 from octetflow.schemas import SERIES_KEYS
+from octetflow.sources import tables
 from octetflow.sources.store import TableStore, new_run_id
 
 #: Bytes of polls that a bucket should hold, and how many a poll takes as Parquet.
@@ -31,10 +31,11 @@ def write_by_series(store: TableStore, frame: DataFrame, name: str, buckets: int
 def series_tables(spark: SparkSession, data_dir: str, store: TableStore) -> tuple[DataFrame, DataFrame]:
     """The clean polls and interfaces of a data folder by series."""
     inputs = Inputs(spark, data_dir)
-    polls = inputs.clean_polls
-    buckets = max(8, -(-polls.agg(F.count(F.lit(1))).first()[0] * POLL_BYTES // BUCKET_BYTES))
+    # The raw polls are counted, so that the clean ones are written only once, by series.
+    raw = sum(inputs.raw(name).count() for name in tables.POLL_LANDINGS)
+    buckets = max(8, -(-raw * POLL_BYTES // BUCKET_BYTES))
     return (
-        write_by_series(store, polls, "polls_by_series", buckets, ("poll_ts", "poll_id")),
+        write_by_series(store, inputs.first_polls, "polls_by_series", buckets, ("poll_ts", "poll_id")),
         write_by_series(store, inputs.clean_interfaces, "interfaces_by_series", buckets),
     )
 

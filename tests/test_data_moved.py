@@ -16,9 +16,10 @@ from octetflow.plans.history import hourly_range
 from octetflow.plans.inputs import Inputs
 from octetflow.plans.reports import throughput_report
 from octetflow.plans.reports import traffic_since_reboot as traffic_since_reboot_job
+from octetflow.plans.series_tables import series_tables
 from octetflow.schemas import MASTER_COLUMNS, POLL_COLUMNS
 from octetflow.sources import fs, tables
-from octetflow.sources.store import shared_root, written_once
+from octetflow.sources.store import TableStore, shared_root, written_once
 from octetflow.streaming.intervals import IntervalState, current_rows
 
 TEXT = ", ".join(f"{c} string" for c in POLL_COLUMNS)
@@ -200,3 +201,10 @@ def test_polls_of_both_days_are_stored_only_for_long_series(spark, tmp_path):
     rows, stored = stored_on_the_way(spark, lambda: cross_day_intervals(spark, str(tmp_path)))
     assert len(rows) == 3
     assert not [name for name in stored if name.startswith("both-days-polls")]
+
+
+def test_polls_laid_out_by_series_are_written_once(spark, tmp_path):
+    save_made_up_tables(spark, tmp_path)
+    store = TableStore(spark, f"{tmp_path}/store")
+    rows, stored = stored_on_the_way(spark, lambda: series_tables(spark, str(tmp_path), store)[0])
+    assert len(rows) == 3 and not stored
