@@ -19,6 +19,7 @@ from octetflow.plans.reports import traffic_since_reboot as traffic_since_reboot
 from octetflow.plans.series_tables import series_tables
 from octetflow.schemas import MASTER_COLUMNS, POLL_COLUMNS
 from octetflow.sources import fs, tables
+from octetflow.sources.csv import export_csv
 from octetflow.sources.store import TableStore, shared_root, written_once
 from octetflow.streaming.intervals import IntervalState, current_rows
 
@@ -208,3 +209,13 @@ def test_polls_laid_out_by_series_are_written_once(spark, tmp_path):
     store = TableStore(spark, f"{tmp_path}/store")
     rows, stored = stored_on_the_way(spark, lambda: series_tables(spark, str(tmp_path), store)[0])
     assert len(rows) == 3 and not stored
+
+
+def test_exports_sort_times_before_they_become_text(spark, tmp_path):
+    # The year 10000, made up for the test, is written with a plus sign, which sorts before all digits.
+    times = spark.createDataFrame([(253402300800,), (0,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+    for single in (True, False):
+        export_csv(times, f"{tmp_path}/{single}", ("t",), single)
+        files = sorted(e.path for e in fs.list_dir(spark, f"{tmp_path}/{single}") if e.path.endswith(".csv"))
+        lines = [r.value for f in files for r in spark.read.text(f).collect() if r.value != "t"]
+        assert lines == ["1970-01-01 00:00:00", "+10000-01-01 00:00:00"]
